@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gridcube.functions import grid
 from gridcube.operators import cube, tiles
 from gridcube.plans.common import dataset_variables, masked, scenes
+from gridcube.plans.cube import SNAPPED_CTE
 from gridcube.sources.tables import table
 from gridcube.sources.workdir import fresh_dir
 
@@ -200,3 +201,57 @@ select scene, greatest(-180, floor(west / 10) * 10)::double as west,
        least(180, ceil(east / 10) * 10)::double as east, least(90, ceil(north / 10) * 10)::double as north
 from scenes
 """
+
+_TILED = f"""
+with {SNAPPED_CTE},
+tiled as (select *, cast(floor(lon / 10) * 10 as integer) as tw, cast(floor(lat / 10) * 10 as integer) as ts,
+                 """ + _TID.format(s="cast(floor(lat / 10) * 10 as integer)", w="cast(floor(lon / 10) * 10 as integer)") + """ as tile_id
+          from snapped)"""
+
+CUT_TILES_SQL = _TILED + """
+select dataset, version, variable, day, tile_id, count(*) as n_cells, count(value) as n_valid
+from tiled group by all
+"""
+
+FIND_EMPTY_TILES_SQL = _TILED + """
+select dataset, version, variable, day, tile_id from tiled group by all having count(value) = 0
+"""
+
+_PADDED = _TILED + """,
+ne as (select dataset, version, variable, day, tile_id, tw, ts from tiled group by all having count(value) > 0),
+lat as (select ne.*, i.i, round(ts + 0.025 + 0.05 * i.i, 3) as lat from ne, unnest(range(200)) as i(i)),
+lattice as (select lat.*, j.j, round(tw + 0.025 + 0.05 * j.j, 3) as lon from lat, unnest(range(200)) as j(j)),
+padded as (select l.dataset, l.version, l.variable, l.day, l.tile_id, l.lat, l.lon, l.i, l.j, c.value
+           from lattice l left join tiled c on c.dataset = l.dataset and c.version = l.version
+             and c.variable = l.variable and c.day = l.day and c.tile_id = l.tile_id
+             and abs(c.lat - l.lat) <= 1e-6 and abs(c.lon - l.lon) <= 1e-6)"""
+
+PAD_TILES_SQL = _PADDED + """
+select dataset, version, variable, day, tile_id, lat, lon, value from padded
+"""
+
+OVERVIEWS_SQL = _PADDED + """
+select dataset, version, variable, day, tile_id, f.f as factor, cast((199 - i) // f.f as integer) as by,
+       cast(j // f.f as integer) as bx, cast(avg(cast(value as double)) as float) as value
+from padded, (values (2), (4), (8)) as f(f) group by all
+"""
+
+WRITE_TILES_SQL = _TILED + """,
+ne as (select dataset, version, variable, day, tile_id from tiled group by all having count(value) > 0),
+u as (select distinct dataset, version, daily_source as variable, units from dataset_variables
+      where daily_source is not null),
+ax as (select t.dataset, t.version, t.variable, t.day, t.tile_id,
+              list_sort(list(distinct t.lat), 'DESC') as lats, list_sort(list(distinct t.lon)) as lons
+       from tiled t semi join ne using (dataset, version, variable, day, tile_id) group by all),
+px as (select ax.dataset, ax.version, ax.variable, ax.day, ax.tile_id,
+              list(c.value order by la.k, lo.k) as pixels
+       from ax, unnest(ax.lats) with ordinality as la(v, k), unnest(ax.lons) with ordinality as lo(v, k)
+       left join tiled c on c.dataset = ax.dataset and c.version = ax.version and c.variable = ax.variable
+         and c.day = ax.day and c.tile_id = ax.tile_id and c.lat = la.v and c.lon = lo.v
+       group by all)
+select ax.dataset, ax.version, ax.variable, ax.day, ax.tile_id, u.units,
+       cast(len(ax.lats) as integer) as height, cast(len(ax.lons) as integer) as width,
+       ax.lats, ax.lons, px.pixels
+from ax join px using (dataset, version, variable, day, tile_id)
+left join u using (dataset, version, variable)
+"""

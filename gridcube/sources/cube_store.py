@@ -1,8 +1,8 @@
 """Parquet cube tables updated by whole fields.
 
 A field is one (dataset, version, variable, day).  The table is partitioned by
-dataset, version, variable and a period column (``day`` by default, or
-``month``/``year`` for fewer, larger files).  An upsert rewrites only the
+dataset, version, variable and a period column (``month`` by default;
+``day`` gives the smallest rewrites, ``year`` the fewest files).  An upsert rewrites only the
 partitions that new fields touch, with dynamic partition overwrite; rows of
 other fields in those partitions are carried over.  Writing the same fields
 again gives the same table, in any order or split.
@@ -36,7 +36,7 @@ def read_cube(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return reader.parquet(path).drop("period")
 
 
-def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str = "day") -> None:
+def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str = "month") -> None:
     """Replace whole fields of the cube at ``path`` with the rows of ``new``.
 
     Fields absent from ``new`` are untouched.  Only the partitions holding a

@@ -84,3 +84,35 @@ def compare(spark_df, sql: str, base: str, show: int = 5) -> list[str]:
         problems.append(f"  only spark: {list(gs - ws)[:show]}")
         problems.append(f"  only oracle: {list(ws - gs)[:show]}")
     return problems
+
+
+def compare_in_duckdb(spark_df, sql: str, base: str, scratch: str, digits: int = 4) -> list[str]:
+    """Differences for large results, computed inside DuckDB without collecting.
+
+    The Spark rows are written as Parquet under ``scratch``; floating columns
+    are rounded to ``digits`` decimals on both sides before a two-way
+    ``EXCEPT ALL``.
+    """
+    path = os.path.join(scratch, "got")
+    spark_df.write.mode("overwrite").parquet(path)
+    con = duck(base)
+    con.execute(f"create view got as select * from read_parquet('{path}/*.parquet')")
+    con.execute(f"create view want as {sql}")
+    types = dict(con.execute("select column_name, column_type from (describe want)").fetchall())
+    cols = spark_df.columns
+    if [c.lower() for c in types] != [c.lower() for c in cols]:
+        return [f"columns differ: spark {cols} oracle {list(types)}"]
+
+    def proj(c):
+        t = types[c].upper()
+        return f"round({c}, {digits}) as {c}" if t in ("FLOAT", "DOUBLE") else f'"{c}"'
+
+    sel = ", ".join(proj(c) for c in cols)
+    n_got = con.execute("select count(*) from got").fetchone()[0]
+    n_want = con.execute("select count(*) from want").fetchone()[0]
+    extra = con.execute(f"select count(*) from (select {sel} from got except all select {sel} from want)").fetchone()[0]
+    lost = con.execute(f"select count(*) from (select {sel} from want except all select {sel} from got)").fetchone()[0]
+    if n_got == n_want and extra == 0 and lost == 0:
+        return []
+    sample = con.execute(f"select {sel} from got except all select {sel} from want limit 3").fetchall()
+    return [f"rows spark {n_got} oracle {n_want}; only spark {extra}; only oracle {lost}; e.g. {sample}"]
