@@ -29,11 +29,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_cube(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The cube table at ``path`` without its period column."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", period string")
-    return reader.parquet(path).drop("period")
+    """The cube table at ``path`` without its period column.
+
+    With a DDL ``schema`` the columns come back in its order and types.
+    """
+    if not schema:
+        return spark.read.parquet(path).drop("period")
+    names = [part.split()[0] for part in schema.split(",")]
+    return spark.read.schema(schema + ", period string").parquet(path).select(*names)
 
 
 def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str = "month") -> None:
