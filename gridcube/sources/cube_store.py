@@ -1,7 +1,8 @@
 """Parquet cube tables updated by whole fields.
 
-A field is one (dataset, version, variable, day).  The table is partitioned by
-dataset, version, variable and a period column (``month`` by default;
+A field is one (dataset, version, variable, day), or with a scene in the
+series, one (dataset, version, scene, variable, day).  The table is
+partitioned by the series columns and a period column (``month`` by default;
 ``day`` gives the smallest rewrites, ``year`` the fewest files).  An upsert rewrites only the
 partitions that new fields touch, with dynamic partition overwrite; rows of
 other fields in those partitions are carried over.  Writing the same fields
@@ -12,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FIELD = ["dataset", "version", "variable", "day"]
-PARTS = ["dataset", "version", "variable", "period"]
+SERIES = ("dataset", "version", "variable")
 PERIOD_FORMAT = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
 
 
@@ -39,23 +39,26 @@ def read_cube(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return spark.read.schema(schema + ", period string").parquet(path).select(*names)
 
 
-def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str = "month") -> None:
+def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str = "month",
+                  series: tuple[str, ...] = SERIES) -> None:
     """Replace whole fields of the cube at ``path`` with the rows of ``new``.
 
     Fields absent from ``new`` are untouched.  Only the partitions holding a
     new field are rewritten; within them, old rows of other fields are kept.
     Rows are clustered by cell within each file to keep point reads cheap.
     """
+    field = list(series) + ["day"]
+    parts = list(series) + ["period"]
     cols = new.columns
     fresh = _with_period(new, period)
     if _exists(spark, path):
         old = _with_period(read_cube(spark, path, None).select(*cols), period)
-        touched = fresh.select(*PARTS).distinct()
-        carried = (old.join(touched, PARTS, "left_semi")
-                   .join(fresh.select(*FIELD).distinct(), FIELD, "left_anti"))
+        touched = fresh.select(*parts).distinct()
+        carried = (old.join(touched, parts, "left_semi")
+                   .join(fresh.select(*field).distinct(), field, "left_anti"))
         merged = carried.unionByName(fresh)
     else:
         merged = fresh
-    (merged.repartition(*PARTS).sortWithinPartitions(*PARTS, "lat", "lon", "day")
+    (merged.repartition(*parts).sortWithinPartitions(*parts, "lat", "lon", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTS).parquet(path))
+     .partitionBy(*parts).parquet(path))
