@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridcube.functions.grid import TILE_SIZE, tile_at
 from gridcube.operators.backlog import normalized_markers
+from gridcube.sources.cube_store import merge_into
 
 TILE_KEY = ["dataset", "version", "variable", "day", "tile_id"]
 
@@ -191,11 +192,11 @@ def tile_rasters(snapped: DataFrame, units: DataFrame, size: int = TILE_SIZE) ->
 def write_tiles(rasters: DataFrame, path: str) -> None:
     """Publish rasters partitioned by dataset, version, variable and day.
 
-    A rerun replaces the partitions it writes, so tiles are never duplicated.
+    A tile written again replaces its old raster and other tiles of the same
+    day stay, so reruns never duplicate tiles.
     """
-    (rasters.repartition("dataset", "version", "variable", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset", "version", "variable", "day").parquet(path))
+    merge_into(rasters.sparkSession, rasters, path, ["dataset", "version", "variable", "day"],
+               TILE_KEY, ["dataset", "version", "variable", "day", "tile_id"])
 
 
 def merge_empty_tiles(markers: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -39,6 +39,26 @@ def read_cube(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return spark.read.schema(schema + ", period string").parquet(path).select(*names)
 
 
+def merge_into(spark: SparkSession, new: DataFrame, path: str, parts: list[str],
+               keys: list[str], sort: list[str] | None = None) -> None:
+    """Replace the rows of ``path`` sharing ``keys`` with ``new``, touching only its partitions.
+
+    Partitions (by ``parts``) that receive no new row are left as they are.
+    Within a touched partition, old rows whose ``keys`` do not occur in
+    ``new`` are carried over, so the result is the same in any order of writes.
+    """
+    merged = new
+    if _exists(spark, path):
+        old = spark.read.schema(new.schema).parquet(path).select(*new.columns)
+        touched = new.select(*parts).distinct()
+        carried = (old.join(touched, parts, "left_semi")
+                   .join(new.select(*keys).distinct(), keys, "left_anti"))
+        merged = carried.unionByName(new)
+    (merged.repartition(*parts).sortWithinPartitions(*(sort or parts))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+
+
 def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str = "month",
                   series: tuple[str, ...] = SERIES) -> None:
     """Replace whole fields of the cube at ``path`` with the rows of ``new``.
