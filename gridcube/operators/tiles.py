@@ -102,61 +102,105 @@ def _lattice_coord(edge, idx, cell_size):
     return F.round(edge + cell_size / 2 + cell_size * idx, 3)
 
 
+def lattice_cells(snapped: DataFrame, size: int = TILE_SIZE, cell_size: float = 0.05) -> DataFrame:
+    """Cells placed on their tile's lattice, one row per (field, tile, i, j).
+
+    ``i`` counts rows from the south edge and ``j`` columns from the west; a
+    cell is placed when it lies within 1e-6 of a lattice point.  Rows are
+    hash-partitioned by tile, so the per-tile steps that follow need no other
+    shuffle.  ``_valid`` tells whether the tile holds any valid cell at all.
+    """
+    tiled = with_tile(snapped, size).repartition(*TILE_KEY)
+    i = _lattice_index(F.col("lat"), F.col("tile_south"), cell_size)
+    j = _lattice_index(F.col("lon"), F.col("tile_west"), cell_size)
+    placed = (F.abs(_lattice_coord(F.col("tile_south"), i, cell_size) - F.col("lat")) <= 1e-6) \
+        & (F.abs(_lattice_coord(F.col("tile_west"), j, cell_size) - F.col("lon")) <= 1e-6)
+    return (tiled.withColumn("_placed", placed).withColumn("i", i).withColumn("j", j)
+            .withColumn("_valid", F.max(F.col("value").isNotNull()).over(
+                Window.partitionBy(*TILE_KEY))))
+
+
+def _nonempty_placed(snapped, size, cell_size):
+    cells = lattice_cells(snapped, size, cell_size)
+    return cells.where(F.col("_valid") & F.col("_placed"))
+
+
+def dense_lattice(cells_sorted, n_points: int):
+    """Dense array of ``n_points`` values from cells sorted by lattice index ``k``.
+
+    Each cell is preceded by as many nulls as the gap since the previous cell,
+    and nulls fill the lattice after the last one: linear in the lattice size.
+    """
+    null = F.lit(None).cast("float")
+
+    def piece(x, t):
+        prev_k = F.coalesce(F.get(cells_sorted, t - 1)["k"], F.lit(-1))
+        return F.concat(F.array_repeat(null, x["k"] - prev_k - 1), F.array(x["value"]))
+
+    head = F.flatten(F.transform(cells_sorted, piece))
+    last_k = F.coalesce(F.element_at(cells_sorted, -1)["k"], F.lit(-1))
+    return F.concat(head, F.array_repeat(null, F.lit(n_points - 1) - last_k))
+
+
 def pad_tiles(snapped: DataFrame, size: int = TILE_SIZE, cell_size: float = 0.05) -> DataFrame:
     """Non-empty tiles filled to their full cell lattice, null where nothing was delivered.
 
     The lattice of a tile has ``size / cell_size`` cells per side (200 at 10
-    degrees and 0.05 degrees); a delivered cell fills the lattice point it
-    matches within 1e-6.  Adds lattice indices ``i`` (south to north) and
-    ``j`` (west to east).
+    degrees and 0.05 degrees).  Each tile's placed cells, bounded by its
+    lattice, are sorted by lattice index and expanded into the dense lattice
+    where the tile lives: the lattice is never shuffled, joined or grouped.
+    Adds lattice indices ``i`` (south to north) and ``j`` (west to east).
     """
     n = int(round(size / cell_size))
-    tiled = with_tile(snapped, size)
-    nonempty = (tiled.groupBy(*TILE_KEY, "tile_west", "tile_south")
-                .agg(F.count("value").alias("_v")).where(F.col("_v") > 0).drop("_v"))
-    i = _lattice_index(F.col("lat"), F.col("tile_south"), cell_size)
-    j = _lattice_index(F.col("lon"), F.col("tile_west"), cell_size)
-    cells = (tiled.withColumn("i", i).withColumn("j", j)
-             .where((F.abs(_lattice_coord(F.col("tile_south"), F.col("i"), cell_size) - F.col("lat")) <= 1e-6)
-                    & (F.abs(_lattice_coord(F.col("tile_west"), F.col("j"), cell_size) - F.col("lon")) <= 1e-6))
-             .select(*TILE_KEY, "i", "j", "value"))
-    lattice = (nonempty.repartition(*TILE_KEY)
-               .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-               .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-               .withColumn("lat", _lattice_coord(F.col("tile_south"), F.col("i"), cell_size))
-               .withColumn("lon", _lattice_coord(F.col("tile_west"), F.col("j"), cell_size)))
-    return (lattice.join(cells, TILE_KEY + ["i", "j"], "left")
-            .select(*TILE_KEY, "lat", "lon", "i", "j", "value"))
-
-
-def overviews(padded: DataFrame, factors=(2, 4, 8), size: int = TILE_SIZE,
+    cells = _nonempty_placed(snapped, size, cell_size)
+    per_cell = (cells.groupBy(*TILE_KEY, "tile_west", "tile_south", "i", "j")
+                .agg(F.max("value").alias("value")))
+    per_tile = (per_cell.groupBy(*TILE_KEY, "tile_west", "tile_south")
+                .agg(F.array_sort(F.collect_list(F.struct(
+                    (F.col("i") * n + F.col("j")).alias("k"), F.col("value")))).alias("_c")))
+    exploded = per_tile.select(*TILE_KEY, "tile_west", "tile_south",
+                               F.posexplode(dense_lattice(F.col("_c"), n * n)).alias("_k", "value"))
+    i = (F.col("_k") / n).cast("int")
+    j = (F.col("_k") % n).cast("int")
+    return exploded.select(*TILE_KEY, _lattice_coord(F.col("tile_south"), i, cell_size).alias("lat"),
+                           _lattice_coord(F.col("tile_west"), j, cell_size).alias("lon"),
+                           i.alias("i"), j.alias("j"), "value")
+
+
+def overviews(snapped: DataFrame, factors=(2, 4, 8), size: int = TILE_SIZE,
               cell_size: float = 0.05) -> DataFrame:
-    """Coarser zoom levels of each tile by block means that ignore no data.
+    """Coarser zoom levels of each non-empty tile by block means that ignore no data.
 
     Row ``y = n - 1 - i`` counts from the north edge, column ``x = j`` from
-    the west.  Each level is built from the previous one's sums and counts, so
-    the full lattice is aggregated only once.
+    the west.  No-data cells add nothing to a mean, so block sums and counts
+    come from the delivered cells alone, each level from the one below; every
+    block of the lattice is then listed per tile and joined to its sums.
     """
     n = int(round(size / cell_size))
-    level = padded.select(*TILE_KEY, (F.lit(n - 1) - F.col("i")).alias("by"),
-                          F.col("j").alias("bx"),
-                          F.col("value").cast("double").alias("_s"),
-                          F.col("value").isNotNull().cast("long").alias("_c"))
+    cells = _nonempty_placed(snapped, size, cell_size)
+    level = (cells.groupBy(*TILE_KEY, (F.lit(n - 1) - F.col("i")).alias("by"),
+                           F.col("j").alias("bx"))
+             .agg(F.max("value").cast("double").alias("_v"))
+             .select(*TILE_KEY, "by", "bx", F.coalesce("_v", F.lit(0.0)).alias("_s"),
+                     F.col("_v").isNotNull().cast("long").alias("_c")))
     prev = 1
-    outs = []
+    sums = None
     for f in sorted(factors):
         step = f // prev
         level = (level.groupBy(*TILE_KEY, F.floor(F.col("by") / step).cast("int").alias("by"),
                                F.floor(F.col("bx") / step).cast("int").alias("bx"))
                  .agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
-        outs.append(level.select(*TILE_KEY, F.lit(f).alias("factor"), "by", "bx",
-                                 F.when(F.col("_c") > 0, F.col("_s") / F.col("_c"))
-                                 .cast("float").alias("value")))
+        tagged = level.withColumn("factor", F.lit(f))
+        sums = tagged if sums is None else sums.unionByName(tagged)
         prev = f
-    result = outs[0]
-    for o in outs[1:]:
-        result = result.unionByName(o)
-    return result
+    tiles_ = cells.select(*TILE_KEY).distinct()
+    last = (F.lit(n) / F.col("factor")).cast("int") - 1
+    blocks = (tiles_.withColumn("factor", F.explode(F.array(*[F.lit(f) for f in sorted(factors)])))
+              .withColumn("by", F.explode(F.sequence(F.lit(0), last)))
+              .withColumn("bx", F.explode(F.sequence(F.lit(0), last))))
+    out = blocks.join(sums, TILE_KEY + ["factor", "by", "bx"], "left")
+    value = F.when(F.col("_c") > 0, F.col("_s") / F.col("_c")).cast("float")
+    return out.select(*TILE_KEY, "factor", "by", "bx", value.alias("value"))
 
 
 def tile_rasters(snapped: DataFrame, units: DataFrame, size: int = TILE_SIZE) -> DataFrame:

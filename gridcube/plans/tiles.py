@@ -92,7 +92,7 @@ def pad_tiles(spark, base):
 
 def overviews(spark, base):
     """Coarser zoom levels of each non-empty tile."""
-    return tiles.overviews(tiles.pad_tiles(snapped_cells(spark, base)))
+    return tiles.overviews(snapped_cells(spark, base))
 
 
 def tile_units(spark, base) -> DataFrame:
