@@ -123,9 +123,9 @@ def dense_view(snapped: DataFrame, daily: DataFrame) -> DataFrame:
     """Every stored cell for every day of each variable's delivered range.
 
     Days run from the first to the last delivered day; a day or cell never
-    delivered, or a rejected field, reads back as null.  Day rows are spread
-    across partitions before the cell lattice is generated, then joined to the
-    cube on (variable, day, lat, lon).
+    delivered, or a rejected field, reads back as null.  Grid rows (one per
+    day and latitude) are spread across partitions before their cells are
+    generated, then joined to the cube on (variable, day, lat, lon).
     """
     st = stored_axes(daily)
     grids = (st.groupBy(*FIELD_KEY)
@@ -136,10 +136,10 @@ def dense_view(snapped: DataFrame, daily: DataFrame) -> DataFrame:
     span = daily.groupBy(*FIELD_KEY).agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
     days = (span.join(grids, FIELD_KEY)
             .select(*FIELD_KEY, "_lats", "_lons",
-                    F.explode(days_between(F.col("_d0"), F.col("_d1"))).alias("day"))
-            .repartition(*FIELD_KEY, "day"))
-    lattice = (days.select(*FIELD_KEY, "day", F.explode("_lats").alias("lat"), "_lons")
-               .select(*FIELD_KEY, "day", "lat", F.explode("_lons").alias("lon")))
+                    F.explode(days_between(F.col("_d0"), F.col("_d1"))).alias("day")))
+    rows = (days.select(*FIELD_KEY, "day", F.explode("_lats").alias("lat"), "_lons")
+            .repartition(*FIELD_KEY, "day", "lat"))
+    lattice = rows.select(*FIELD_KEY, "day", "lat", F.explode("_lons").alias("lon"))
     keys = FIELD_KEY + ["day", "lat", "lon"]
     return (lattice.join(snapped.select(*keys, "value"), keys, "left")
             .select(*keys, "value"))

@@ -39,6 +39,18 @@ def read_cube(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return spark.read.schema(schema + ", period string").parquet(path).select(*names)
 
 
+# Size in degrees of the spatial blocks that spread one table partition over
+# several write tasks and files, so a hot series never lands in one task.
+SPREAD_DEG = 10
+
+
+def _spread(df: DataFrame, parts: list[str]) -> DataFrame:
+    if "lat" in df.columns and "lon" in df.columns:
+        return df.repartition(*parts, F.floor(F.col("lat") / SPREAD_DEG),
+                              F.floor(F.col("lon") / SPREAD_DEG))
+    return df.repartition(*parts)
+
+
 def merge_into(spark: SparkSession, new: DataFrame, path: str, parts: list[str],
                keys: list[str], sort: list[str] | None = None) -> None:
     """Replace the rows of ``path`` sharing ``keys`` with ``new``, touching only its partitions.
@@ -54,7 +66,7 @@ def merge_into(spark: SparkSession, new: DataFrame, path: str, parts: list[str],
         carried = (old.join(touched, parts, "left_semi")
                    .join(new.select(*keys).distinct(), keys, "left_anti"))
         merged = carried.unionByName(new)
-    (merged.repartition(*parts).sortWithinPartitions(*(sort or parts))
+    (_spread(merged, parts).sortWithinPartitions(*(sort or parts))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
@@ -65,7 +77,9 @@ def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str =
 
     Fields absent from ``new`` are untouched.  Only the partitions holding a
     new field are rewritten; within them, old rows of other fields are kept.
-    Rows are clustered by cell within each file to keep point reads cheap.
+    Each partition is spread over 10-degree blocks so a hot series is written
+    by many tasks; rows are clustered by cell within each file to keep point
+    reads cheap.
     """
     field = list(series) + ["day"]
     parts = list(series) + ["period"]
@@ -79,6 +93,6 @@ def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str =
         merged = carried.unionByName(fresh)
     else:
         merged = fresh
-    (merged.repartition(*parts).sortWithinPartitions(*parts, "lat", "lon", "day")
+    (_spread(merged, parts).sortWithinPartitions(*parts, "lat", "lon", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
