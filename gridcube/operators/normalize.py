@@ -50,17 +50,19 @@ def standardize_hourly(hourly: DataFrame) -> DataFrame:
 
 
 def hourly_cleaning_report(hourly: DataFrame) -> DataFrame:
-    """Counts of rows read, exact repeats and superseded revisions dropped."""
-    distinct_rows = hourly.select("variable", "ts", "lat", "lon", "value", "ingested_at").distinct()
-    per_key = (distinct_rows.groupBy("variable", "ts", "lat", "lon")
-               .agg(F.count(F.lit(1)).alias("n")))
-    total = hourly.agg(F.count(F.lit(1)).alias("rows_read"))
-    distinct_n = distinct_rows.agg(F.count(F.lit(1)).alias("distinct_rows"))
-    keys = per_key.agg(F.count(F.lit(1)).alias("rows_kept"))
-    return (total.crossJoin(distinct_n).crossJoin(keys)
-            .select("rows_read", "rows_kept",
-                    (F.col("rows_read") - F.col("distinct_rows")).alias("repeats_dropped"),
-                    (F.col("distinct_rows") - F.col("rows_kept")).alias("revisions_dropped")))
+    """Counts of rows read, kept, and dropped as exact repeats or superseded revisions.
+
+    Each distinct row is counted with its multiplicity, then each key with its
+    distinct rows; one final aggregation sums them.
+    """
+    rows = (hourly.groupBy("variable", "ts", "lat", "lon", "value", "ingested_at")
+            .agg(F.count(F.lit(1)).alias("_n")))
+    keys = (rows.groupBy("variable", "ts", "lat", "lon")
+            .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")))
+    return keys.agg(F.sum("_rows").cast("bigint").alias("rows_read"),
+                    F.count(F.lit(1)).alias("rows_kept"),
+                    (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("repeats_dropped"),
+                    (F.sum("_distinct") - F.count(F.lit(1))).cast("bigint").alias("revisions_dropped"))
 
 
 def wrap_longitude(df: DataFrame, lon: str = "lon") -> DataFrame:

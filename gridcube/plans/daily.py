@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from gridcube.functions.geo import wrap_lon
 from gridcube.operators import daily, normalize
+from gridcube.operators.cube import align_grid
 from gridcube.operators.config import route_variables as routes_of
 from gridcube.plans.common import dataset_variables, datasets, masked, scenes
+from gridcube.sources.workdir import fresh_dir
 from gridcube.sources.tables import table
 
 
@@ -24,6 +26,11 @@ def standardize_hourly(spark, base):
     return normalize.standardize_hourly(hourly(spark, base))
 
 
+def hourly_cleaning_report(spark, base):
+    """Rows of the hourly feed read, kept, and dropped as repeats or superseded revisions."""
+    return normalize.hourly_cleaning_report(hourly(spark, base))
+
+
 def complete_days(spark, base):
     """Per hourly variable, window and day: time steps delivered and completeness."""
     return daily.complete_days(hourly(spark, base))
@@ -118,9 +125,54 @@ def _version_of(spark, base, dataset):
     return datasets(spark, base).where(F.col("dataset") == dataset).select("dataset", "version")
 
 
+DAILY_GRID_COLUMNS = {"dataset": "string", "version": "string", "variable": "string",
+                      "day": "date", "lat": "double", "lon": "double", "value": "float",
+                      "nodata": "double"}
+
+
+def require_columns(df: DataFrame, expected: dict) -> None:
+    """Fail when a delivered table lacks a column or carries it with another type."""
+    have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    wrong = {c: (t, have.get(c)) for c, t in expected.items() if have.get(c) != t}
+    if wrong:
+        raise ValueError(f"delivered table does not match its schema: {wrong}")
+
+
+def satellite_absent_days(spark, base) -> DataFrame:
+    """Days inside each satellite variable's delivered span that the source lacks.
+
+    These become ``missing`` ledger entries: absent at source, not gaps.
+    """
+    ds = datasets(spark, base).where(F.col("source") == "http_tiff").select("dataset", "version")
+    days = (table(spark, base, "daily_grids").join(F.broadcast(ds), ["dataset", "version"], "left_semi")
+            .select("dataset", "version", "variable", "day").distinct())
+    span = days.groupBy("dataset", "version", "variable").agg(F.min("day").alias("_a"),
+                                                             F.max("day").alias("_b"))
+    every = span.select("dataset", "version", "variable",
+                        F.explode(F.sequence("_a", "_b")).alias("day"))
+    return every.join(days, ["dataset", "version", "variable", "day"], "left_anti")
+
+
 def scene_daily_satellite(spark, base):
-    """Satellite daily fields per scene: masked, clipped by footprint, named as outputs."""
+    """Satellite daily fields per scene: masked, clipped by footprint, named as outputs.
+
+    The delivered table is checked against its schema and each field against
+    its variable's grid (rejected fields are reported in the run folder), and
+    days absent at source are recorded there as missing ledger entries.
+    """
+    daily_table = table(spark, base, "daily_grids")
+    require_columns(daily_table, DAILY_GRID_COLUMNS)
+    run = fresh_dir(spark, "satellite")
     ds = datasets(spark, base).where(F.col("source") == "http_tiff").select("dataset", "version")
+    (align_grid(daily_table.join(F.broadcast(ds), ["dataset", "version"], "left_semi"))
+     .where(~F.col("aligned")).write.mode("overwrite").parquet(f"{run}/rejected_fields"))
+    outputs_of = (dataset_variables(spark, base).where(F.col("daily_source").isNotNull())
+                  .select("dataset", "version", F.col("daily_source").alias("variable"),
+                          F.col("variable").alias("output")))
+    (satellite_absent_days(spark, base).join(F.broadcast(outputs_of), ["dataset", "version", "variable"])
+     .select("dataset", "version", F.col("output").alias("variable"), "day",
+             F.lit("missing").alias("state"))
+     .write.mode("overwrite").parquet(f"{run}/missing_days"))
     cells = masked(spark, base).join(F.broadcast(ds), ["dataset", "version"], "left_semi")
     outputs = (dataset_variables(spark, base).where(F.col("daily_source").isNotNull())
                .select("dataset", "version", F.col("daily_source").alias("variable"),
@@ -171,6 +223,15 @@ def scene_daily_hindcast(spark, base):
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests.
 
+HOURLY_CLEANING_REPORT_SQL = """
+with d as (select distinct variable, ts, lat, lon, value, ingested_at from hourly_fields)
+select (select count(*) from hourly_fields) as rows_read,
+       (select count(*) from (select distinct variable, ts, lat, lon from hourly_fields)) as rows_kept,
+       (select count(*) from hourly_fields) - (select count(*) from d) as repeats_dropped,
+       (select count(*) from d)
+         - (select count(*) from (select distinct variable, ts, lat, lon from hourly_fields)) as revisions_dropped
+"""
+
 _WRAP = "case when lon >= 180 then lon - 360 else lon end"
 _CLEAN = "case when not isfinite(v) then null else v end"
 

@@ -5,15 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcube.operators import audit, fetch, ledger
 from gridcube.sources.tables import table
+from gridcube.sources.workdir import fresh_dir
 
 
 def merged(spark: SparkSession, base: str) -> DataFrame:
     return ledger.merge_ledger(table(spark, base, "cube_ledger"))
 
 
+LEDGER_SCHEMA = ("dataset string, version string, scene string, variable string, day date, "
+                 "state string")
+
+
 def merge_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """One state per series and day, written beating missing."""
-    return merged(spark, base)
+    """One state per series and day, written beating missing, saved as the new ledger.
+
+    The merge runs once and is written whole; the saved table is returned.
+    """
+    path = fresh_dir(spark, "ledger") + "/ledger"
+    merged(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
 def ledger_delta(spark: SparkSession, base: str) -> DataFrame:
