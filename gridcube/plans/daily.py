@@ -204,7 +204,7 @@ def scene_daily_reanalysis(spark, base):
 
 def _scene_model_daily(spark, base, dataset, values):
     ds = _version_of(spark, base, dataset)
-    cells = values.crossJoin(F.broadcast(ds))
+    cells = values.withColumn("dataset", F.lit(dataset)).join(F.broadcast(ds), "dataset")
     return normalize.crop_bbox(cells, scenes(spark, base)).select(*SCENE_COLS)
 
 
