@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Row-count checks already made in this process, by plan.  The same
+# configuration tables are checked by many jobs; each plan is counted once.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of a small side; a larger side
-    is returned as it is and joined by shuffle.
+    is returned as it is and joined by shuffle.  The outcome is remembered per
+    plan, so repeated checks of one table cost a single count.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def box_bins(boxes: DataFrame, bin_deg: float, margin: float = 0.0) -> DataFrame:

@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -36,3 +38,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(spark: SparkSession, df):
+    """``df`` computed once and saved in the shared checkpoint folder.
+
+    Cuts the lineage of a small frame that several branches of a job reuse,
+    so each branch reads the saved rows instead of recomputing them.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
