@@ -66,3 +66,12 @@ def test_sentinel_is_compared_as_float32(spark):
                                     "lat double, lon double, value float, nodata double")
     out = {r.lon: r.value for r in normalize.mask_nodata(g, ds).collect()}
     assert out == {0.0: None, 0.05: 1.5, 0.1: None}
+
+
+def test_cleaning_report_separates_repeats_from_revisions(spark):
+    later = LOADED + dt.timedelta(days=2)
+    rows = [("v", T0, 1.0, 1.0, 1.0, LOADED), ("v", T0, 1.0, 1.0, 1.0, LOADED),
+            ("v", T0, 1.0, 1.0, 2.0, later), ("v", T0, 2.0, 1.0, None, LOADED),
+            ("v", T0, 2.0, 1.0, None, LOADED)]
+    r = normalize.hourly_cleaning_report(spark.createDataFrame(rows, SCHEMA)).first()
+    assert (r.rows_read, r.rows_kept, r.repeats_dropped, r.revisions_dropped) == (5, 2, 2, 1)
