@@ -16,6 +16,15 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Saved tables of so many rows are broadcast, larger ones are joined by shuffle.
+SMALL_ROWS = 500_000
+
+
+def small(saved: DataFrame) -> DataFrame:
+    """A saved table of narrow rows, marked for broadcast if a count proves it small, else for hashing."""
+    return F.broadcast(saved) if saved.count() <= SMALL_ROWS else saved.hint("shuffle_hash")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches.
 

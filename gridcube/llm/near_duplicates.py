@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.llm import words
-from gridcube.llm.graph import comparison_blocks, components, hub_links, local_components, save
+from gridcube.llm.graph import comparison_blocks, components, hub_links, local_components, save, small
 
 WORDS = 5
 #: Links have 100 * intersection >= PERCENT * union.
@@ -147,9 +147,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))
     clusters = components(hub_links(buckets)).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     members = clusters.join(signed.select("id", F.col("n_shingles").alias("weight")).distinct(), "id")
-    blocks = comparison_blocks(members, BLOCK_DOCUMENTS, BLOCK_SHINGLES).select("task", "cluster", "id")
+    blocks = comparison_blocks(members, BLOCK_DOCUMENTS, BLOCK_SHINGLES)
+    blocks = save(blocks.select("task", "cluster", "id"), "blocks")
     links = (
-        docs.join(blocks.hint("shuffle_hash"), "id").select("task", "cluster", "id", "text")
+        docs.join(small(blocks), "id").select("task", "cluster", "id", "text")
         .groupBy("task").applyInArrow(_verified, "id long, to long")
     )
     component = components(links).withColumnRenamed("node", "first")
@@ -161,3 +162,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             F.coalesce(F.coalesce("component", "first", "id") == F.col("id"), F.lit(True)).alias("kept"),
         )
     )
+
+
+def remove_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each near-duplicate group, with all its columns; see near_duplicates.
+
+    The one with the smallest id stays. Of rows that share its id only one stays.
+    """
+    groups = save(near_duplicates(docs, id_column, text_column).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("n")), "groups")
+    key = F.col(id_column).cast("long")
+
+    def ids(condition: str) -> DataFrame:
+        return small(save(groups.where("doc_id is not null").where(condition).select(F.col("doc_id").alias("_id")), "ids"))
+
+    alone = docs.join(ids("not kept or n > 1"), key == F.col("_id"), "left_anti")
+    return alone.union(docs.join(ids("kept and n > 1"), key == F.col("_id"), "left_semi").dropDuplicates([id_column]))
