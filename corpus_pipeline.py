@@ -15,7 +15,7 @@ from gridcube.llm.graph import save
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without a toxic sentence."""
-    return toxicity.remove_toxic(docs, jobs.toxicity_learned(spark, base))
+    return toxicity.remove_toxic(docs, jobs.fit_toxicity(spark, base))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

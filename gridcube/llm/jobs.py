@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +73,13 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
     return byte_pairs.token_digests(table(spark, base, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
-def toxicity_learned(spark: SparkSession, base: str) -> DataFrame:
-    """Text and label of the documents that toxicity models may learn from."""
+def fit_toxicity(spark: SparkSession, base: str) -> np.ndarray:
+    """The toxicity model, learned from the labels of documents that aren't held out."""
     labels = table(spark, base, "labels").where(~held_out("doc_id")).select(F.col("doc_id").alias("id"), "toxic")
-    return table(spark, base, "documents").select(F.col("doc_id").alias("id"), "text").join(labels, "id")
+    return toxicity.fit(table(spark, base, "documents").select(F.col("doc_id").alias("id"), "text"), labels)
 
 
 def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document; a fifth of them is held out to measure the model."""
-    found = toxicity.score_toxicity(table(spark, base, "documents"), toxicity_learned(spark, base))
+    found = toxicity.score_toxicity(table(spark, base, "documents"), fit_toxicity(spark, base))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted", "sentence", "sentence_score")

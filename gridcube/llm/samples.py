@@ -14,7 +14,12 @@ def held_out(id_column: str) -> Column:
 def sample_per_class(rows: DataFrame, label: str, most: int, by: str) -> DataFrame:
     """At most so many rows of each label, those with the least hashes of a column.
 
-    Spark ranks within tasks first, so a frequent label isn't gathered whole.
+    A count by label, small as models have few, tells which hashes are small
+    enough; only about twice the wanted rows are then ranked, however many there are.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(by), by)
-    return rows.where(F.col(label).isNotNull()).withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+    rows = rows.where(F.col(label).isNotNull())
+    sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_size"))
+    share = F.xxhash64(by) / 2.0**64 + 0.5
+    rows = rows.join(F.broadcast(sizes), F.col(label) == F.col("_label")).where(share * F.col("_size") <= 2.0 * most + 100)
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(by), by))
+    return rows.withColumn("_place", place).where(F.col("_place") <= most).drop("_place", "_label", "_size")

@@ -94,32 +94,32 @@ def fit_weights(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(labelled: DataFrame) -> np.ndarray:
-    """Weights from a bounded sample of labelled, which has columns id, text and toxic (0 or 1)."""
-    usable = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES))
-    rows = sample_per_class(usable, "toxic", SAMPLE_DOCUMENTS, "id").select("id", "text", F.col("toxic").cast("long").alias("toxic")).toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
-    texts = pa.array(rows["text"].to_pylist(), pa.large_string())
-    return fit_weights(texts, rows["toxic"].to_numpy())
+def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Weights from a bounded sample of labels (columns id and toxic, 0 or 1) for docs (columns id and text)."""
+    known = sample_per_class(labels.where(F.col("toxic").isin(0, 1)), "toxic", SAMPLE_DOCUMENTS, "id")
+    # at most SAMPLE_DOCUMENTS rows for each of two labels
+    rows = docs.where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(known.select("id", "toxic")), "id")
+    rows = rows.select("id", "text", F.col("toxic").cast("long").alias("toxic")).toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
+    return fit_weights(pa.array(rows["text"].to_pylist(), pa.large_string()), rows["toxic"].to_numpy())
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """How likely each whole text holds a toxic sentence, and which sentence is the likeliest.
 
-    labelled has columns id, text and toxic. Returns one row for each row of
-    docs: doc_id, score (0 to 1), predicted (1 from a score of 0.5 on), and the
+    weights come from fit. Returns one row for each row of docs: doc_id, score (0 to 1), predicted (1 from a score of 0.5 on), and the
     likeliest sentence with its own score.
 
     A null text and one without words score 0 and have no sentence; the first of
     equally likely sentences is named. Without labelled rows of both kinds the
     scores only tell the number of sentences. Other columns are ignored.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(fit(labelled))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def predict(batches):
         for batch in slices(batches, "text"):
             texts = batch.column(1)
             found = sentences(texts)
-            logits = _sentence_logits(weights.value, found)
+            logits = _sentence_logits(shared.value, found)
             score = -np.expm1(_log_clean(logits, found.offsets))
             data = utf8(texts)[0]
             worst = [a + int(logits[a:b].argmax()) if b > a else -1 for a, b in zip(found.offsets[:-1].tolist(), found.offsets[1:].tolist(), strict=True)]
@@ -134,14 +134,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_i
     return docs.mapInArrow(predict, "doc_id long, score double, predicted int, sentence string, sentence_score double")
 
 
-def remove_toxic(docs: DataFrame, labelled: DataFrame, text_column: str = "text") -> DataFrame:
+def remove_toxic(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
     """The rows of docs whose whole text scores below 0.5, with all their columns; see score_toxicity."""
-    weights = docs.sparkSession.sparkContext.broadcast(fit(labelled))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def clean(batches):
         for batch in slices(batches, text_column):
             found = sentences(batch.column(text_column))
-            score = -np.expm1(_log_clean(_sentence_logits(weights.value, found), found.offsets))
+            score = -np.expm1(_log_clean(_sentence_logits(shared.value, found), found.offsets))
             yield batch.filter(pa.array(score < 0.5))
 
     return docs.mapInArrow(clean, docs.schema)
