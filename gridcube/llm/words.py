@@ -56,7 +56,7 @@ def spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = _SPACE) -
 
 
 #: Slices up to so many bytes are hashed eight bytes at a time.
-_SHORT = 128
+_SHORT = 64
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -79,10 +79,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     far = np.flatnonzero(lengths > _SHORT)
     if len(far):
         size = lengths[far]
-        begin = np.cumsum(size) - size
-        place = np.arange(int(size.sum())) - np.repeat(begin, size)
-        value = data[place + np.repeat(starts[far], size)].astype(np.uint64) + (place.astype(np.uint64) << np.uint64(8))
-        out[far] = mix(np.add.reduceat(mix(value), begin) ^ out[far])
+        parts = -(-size // 8)
+        begin = np.cumsum(parts) - parts
+        place = np.arange(int(parts.sum())) - np.repeat(begin, parts)
+        word = words[np.repeat(starts[far], parts) + 8 * place]
+        last = begin + parts - 1
+        word[last] &= np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(8) * (8 * parts - size).astype(np.uint64))
+        out[far] = mix(np.add.reduceat(mix(word ^ mix(place)), begin) ^ out[far])
     return out
 
 
