@@ -25,6 +25,13 @@ def small(saved: DataFrame) -> DataFrame:
     return F.broadcast(saved) if saved.count() <= SMALL_ROWS else saved.hint("shuffle_hash")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """name, with as many underscores behind it as it takes to clash with no column."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches.
 

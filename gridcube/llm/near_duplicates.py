@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.llm import words
-from gridcube.llm.graph import comparison_blocks, components, hub_links, local_components, save, small
+from gridcube.llm.graph import comparison_blocks, components, free_name, hub_links, local_components, save, small
 
 WORDS = 5
 #: Links have 100 * intersection >= PERCENT * union.
@@ -170,10 +170,11 @@ def remove_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colu
     The one with the smallest id stays. Of rows that share its id only one stays.
     """
     groups = save(near_duplicates(docs, id_column, text_column).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("n")), "groups")
-    key = F.col(id_column).cast("long")
+    own = free_name(docs, "_id")
+    same = F.col(id_column).cast("long") == F.col(own)
 
     def ids(condition: str) -> DataFrame:
-        return small(save(groups.where("doc_id is not null").where(condition).select(F.col("doc_id").alias("_id")), "ids"))
+        return small(save(groups.where("doc_id is not null").where(condition).select(F.col("doc_id").alias(own)), "ids"))
 
-    alone = docs.join(ids("not kept or n > 1"), key == F.col("_id"), "left_anti")
-    return alone.union(docs.join(ids("kept and n > 1"), key == F.col("_id"), "left_semi").dropDuplicates([id_column]))
+    alone = docs.join(ids("not kept or n > 1"), same, "left_anti")
+    return alone.union(docs.join(ids("kept and n > 1"), same, "left_semi").dropDuplicates([id_column]))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcube.llm.graph import comparison_blocks, components, hub_links, save, small
+from gridcube.llm.graph import comparison_blocks, components, free_name, hub_links, save, small
 from gridcube.llm.words import hash_spans, mix, slices, utf8
 
 #: Lines that differ by so many inserted, deleted or replaced characters count as equal.
@@ -183,7 +183,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     copies of one document.
     """
     numbers = save(repeated_lines(docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("string").alias("text"))), "repeated-lines")
-    numbers = small(numbers.select(F.col("doc").alias("_doc"), F.col("numbers").alias("_numbers")))
-    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_numbers", i.cast("long"))), "\n")
-    joined = docs.join(numbers, F.col(id_column).cast("long") == F.col("_doc"), "left")
-    return joined.withColumn(text_column, F.when(F.col("_numbers").isNull(), F.col(text_column)).otherwise(kept)).select(*docs.columns)
+    doc, lines = free_name(docs, "_doc"), free_name(docs, "_numbers")
+    numbers = small(numbers.select(F.col("doc").alias(doc), F.col("numbers").alias(lines)))
+    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains(lines, i.cast("long"))), "\n")
+    joined = docs.join(numbers, F.col(id_column).cast("long") == F.col(doc), "left")
+    return joined.withColumn(text_column, F.when(F.col(lines).isNull(), F.col(text_column)).otherwise(kept)).select(*docs.columns)
