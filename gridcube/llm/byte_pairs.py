@@ -24,9 +24,9 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Longer pieces are merged one by one with a heap, the rest all at once.
 LONG_PIECE = 256
 #: Pieces whose ids a worker remembers before it starts afresh.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 #: Bytes of text that are encoded at once.
-SLICE = 1 << 21
+SLICE = 1 << 20
 #: Above all ids; positions take the bits below it.
 _NO_PAIR, _PLACE_BITS = np.int64(1 << 26), 36
 
