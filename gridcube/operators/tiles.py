@@ -52,7 +52,7 @@ def archive_keys(objects: DataFrame) -> DataFrame:
 def archive_inventory(objects: DataFrame) -> DataFrame:
     """Published tiles that exist, ignoring partial uploads and stray objects."""
     keys = archive_keys(objects)
-    return (keys.where(F.col("rebuilt") == F.col("object_key"))
+    return (keys.where((F.col("rebuilt") == F.col("object_key")) & F.col("day").isNotNull())
             .select("dataset", "version", "variable", "day", "tile_id", "size_bytes",
                     "last_modified"))
 
@@ -120,13 +120,8 @@ def lattice_cells(snapped: DataFrame, size: int = TILE_SIZE, cell_size: float =
                 Window.partitionBy(*TILE_KEY))))
 
 
-def _nonempty_placed(snapped, size, cell_size):
-    cells = lattice_cells(snapped, size, cell_size)
-    return cells.where(F.col("_valid") & F.col("_placed"))
-
-
-def dense_lattice(cells_sorted, n_points: int):
-    """Dense array of ``n_points`` values from cells sorted by lattice index ``k``.
+def dense_lattice(cells_sorted, n_points):
+    """Dense array of ``n_points`` (a number or column) values from cells sorted by lattice index ``k``.
 
     Each cell is preceded by as many nulls as the gap since the previous cell,
     and nulls fill the lattice after the last one: linear in the lattice size.
@@ -135,11 +130,12 @@ def dense_lattice(cells_sorted, n_points: int):
 
     def piece(x, t):
         prev_k = F.coalesce(F.get(cells_sorted, t - 1)["k"], F.lit(-1))
-        return F.concat(F.array_repeat(null, x["k"] - prev_k - 1), F.array(x["value"]))
+        return F.concat(F.array_repeat(null, (x["k"] - prev_k - 1).cast("int")), F.array(x["value"]))
 
     head = F.flatten(F.transform(cells_sorted, piece))
-    last_k = F.coalesce(F.element_at(cells_sorted, -1)["k"], F.lit(-1))
-    return F.concat(head, F.array_repeat(null, F.lit(n_points - 1) - last_k))
+    last_k = F.coalesce(F.get(cells_sorted, F.size(cells_sorted) - 1)["k"], F.lit(-1))
+    n_points = F.lit(n_points) if isinstance(n_points, int) else n_points
+    return F.concat(head, F.array_repeat(null, (n_points - 1 - last_k).cast("int")))
 
 
 def pad_tiles(snapped: DataFrame, size: int = TILE_SIZE, cell_size: float = 0.05) -> DataFrame:
@@ -149,15 +145,16 @@ def pad_tiles(snapped: DataFrame, size: int = TILE_SIZE, cell_size: float = 0.05
     degrees and 0.05 degrees).  Each tile's placed cells, bounded by its
     lattice, are sorted by lattice index and expanded into the dense lattice
     where the tile lives: the lattice is never shuffled, joined or grouped.
+    Cells off the lattice have no place in it, but their tile is listed all the same.
     Adds lattice indices ``i`` (south to north) and ``j`` (west to east).
     """
     n = int(round(size / cell_size))
-    cells = _nonempty_placed(snapped, size, cell_size)
-    per_cell = (cells.groupBy(*TILE_KEY, "tile_west", "tile_south", "i", "j")
+    cells = lattice_cells(snapped, size, cell_size).where("_valid")
+    per_cell = (cells.groupBy(*TILE_KEY, "tile_west", "tile_south", "i", "j", "_placed")
                 .agg(F.max("value").alias("value")))
     per_tile = (per_cell.groupBy(*TILE_KEY, "tile_west", "tile_south")
-                .agg(F.array_sort(F.collect_list(F.struct(
-                    (F.col("i") * n + F.col("j")).alias("k"), F.col("value")))).alias("_c")))
+                .agg(F.array_sort(F.collect_list(F.when(F.col("_placed"), F.struct(
+                    (F.col("i") * n + F.col("j")).alias("k"), F.col("value"))))).alias("_c")))
     exploded = per_tile.select(*TILE_KEY, "tile_west", "tile_south",
                                F.posexplode(dense_lattice(F.col("_c"), n * n)).alias("_k", "value"))
     i = (F.col("_k") / n).cast("int")
@@ -177,8 +174,8 @@ def overviews(snapped: DataFrame, factors=(2, 4, 8), size: int = TILE_SIZE,
     block of the lattice is then listed per tile and joined to its sums.
     """
     n = int(round(size / cell_size))
-    cells = _nonempty_placed(snapped, size, cell_size)
-    level = (cells.groupBy(*TILE_KEY, (F.lit(n - 1) - F.col("i")).alias("by"),
+    cells = lattice_cells(snapped, size, cell_size).where("_valid")
+    level = (cells.where("_placed").groupBy(*TILE_KEY, (F.lit(n - 1) - F.col("i")).alias("by"),
                            F.col("j").alias("bx"))
              .agg(F.max("value").cast("double").alias("_v"))
              .select(*TILE_KEY, "by", "bx", F.coalesce("_v", F.lit(0.0)).alias("_s"),
@@ -211,24 +208,20 @@ def tile_rasters(snapped: DataFrame, units: DataFrame, size: int = TILE_SIZE) ->
     no cell was delivered.  A tile is bounded by its lattice, so gathering its
     cells into one row is bounded too.
     """
-    tiled = with_tile(snapped, size)
-    per_tile = (tiled.groupBy(*TILE_KEY)
-                .agg(F.collect_list(F.struct("lat", "lon", "value")).alias("_c"),
-                     F.count("value").alias("_valid"))
+    tile = Window.partitionBy(*TILE_KEY)
+    cells = (with_tile(snapped, size)
+             .withColumn("_row", F.dense_rank().over(tile.orderBy(F.desc("lat"))) - 1)
+             .withColumn("_col", F.dense_rank().over(tile.orderBy("lon")) - 1)
+             .withColumn("_width", F.max("_col").over(tile) + 1))
+    cell = F.struct((F.col("_row") * F.col("_width") + F.col("_col")).alias("k"), F.col("value"))
+    per_tile = (cells.groupBy(*TILE_KEY)
+                .agg(F.array_sort(F.collect_list(cell)).alias("_c"), F.count("value").alias("_valid"),
+                     F.sort_array(F.collect_set("lat"), asc=False).alias("lats"),
+                     F.sort_array(F.collect_set("lon")).alias("lons"))
                 .where(F.col("_valid") > 0))
-    lats = F.sort_array(F.array_distinct(F.transform("_c", lambda c: c["lat"])), asc=False)
-    lons = F.sort_array(F.array_distinct(F.transform("_c", lambda c: c["lon"])))
-    shaped = per_tile.select(*TILE_KEY, "_c", lats.alias("lats"), lons.alias("lons"))
-    shaped = (shaped.withColumn("height", F.size("lats").cast("int"))
-              .withColumn("width", F.size("lons").cast("int")))
-    pos = F.map_from_entries(F.transform("_c", lambda c: F.struct(
-        ((F.array_position("lats", c["lat"]) - 1) * F.col("width")
-         + F.array_position("lons", c["lon"]) - 1).alias("k"), c["value"].alias("v"))))
-    pixels = F.transform(F.sequence(F.lit(0).cast("long"),
-                                    (F.col("height") * F.col("width") - 1).cast("long")),
-                         lambda k: F.try_element_at(F.col("_m"), k))
-    rasters = (shaped.withColumn("_m", pos).withColumn("pixels", pixels.cast("array<float>"))
-               .drop("_c", "_m"))
+    height, width = F.size("lats").cast("int"), F.size("lons").cast("int")
+    rasters = per_tile.select(*TILE_KEY, "lats", "lons", height.alias("height"), width.alias("width"),
+                              dense_lattice(F.col("_c"), height * width).alias("pixels"))
     return (rasters.join(units, ["dataset", "version", "variable"], "left")
             .select(*TILE_KEY, "units", "height", "width", "lats", "lons", "pixels"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcube.functions.joins import join_boxes
 from gridcube.operators import config, cube, normalize
 from gridcube.plans.common import dataset_variables, masked, scenes
 from gridcube.plans.daily import MASKED_CELLS_SQL
@@ -46,9 +47,11 @@ def wide_view(spark, base):
 
 
 def assign_scenes(spark, base):
-    """Every daily grid cell paired with each scene holding its centre."""
+    """Every daily grid cell paired with each scene holding its centre, longitudes as stored."""
     cells = table(spark, base, "daily_grids").select("dataset", "version", "lat", "lon").distinct()
-    return normalize.crop_bbox(cells, scenes(spark, base)).select(
+    inside = F.col("lat").between(F.col("south"), F.col("north")) \
+        & F.col("lon").between(F.col("west"), F.col("east"))
+    return join_boxes(cells, scenes(spark, base), "lat", "lon", inside).select(
         "dataset", "version", "lat", "lon", "scene")
 
 
