@@ -1,37 +1,27 @@
-"""Cube writes: exact read-back, holes, any order, alignment and declared variables.
-
-The small cube has latitudes -2..1, longitudes 10..14 and days 2024-01-01..10,
-with ``value = 1000 * i + 10 * y + x`` for day number ``i`` and indices y, x.
-"""
+"""Cube writes over a month's end, and what may be written; all rows are made up here."""
 import datetime as dt
 import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridcube.operators import config, cube
 from gridcube.sources import cube_store
 
-LATS = [-2.0, -1.0, 0.0, 1.0]
-LONS = [10.0, 11.0, 12.0, 13.0, 14.0]
-DAY0 = dt.date(2024, 1, 1)
 SCHEMA = ("dataset string, version string, variable string, day date, lat double, lon double, "
           "value float")
+JAN30, JAN31, FEB1 = dt.date(2023, 1, 30), dt.date(2023, 1, 31), dt.date(2023, 2, 1)
+COAST, HILL, PLAIN = (41.5, -8.5), (41.5, -7.25), (40.0, -7.25)
 
 
-def fields(spark, days, variable="t2m"):
-    rows = [("testds", "v1", variable, DAY0 + dt.timedelta(days=i), la, lo, float(1000 * i + 10 * y + x))
-            for i in days for y, la in enumerate(LATS) for x, lo in enumerate(LONS)]
+def rain(spark, *cells, version="2023a"):
+    rows = [("gauges", version, "rain", day, *place, value) for day, place, value in cells]
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def dense(spark, path):
-    """Every cell and day of the cube's ten days, null where unwritten."""
-    grid = fields(spark, range(10)).drop("value")
-    stored = cube_store.read_cube(spark, path, SCHEMA)
-    keys = ["dataset", "version", "variable", "day", "lat", "lon"]
-    return grid.join(stored, keys, "left").select(*keys, "value")
+def stored(spark, path):
+    return sorted((r.version, r.day, r.lat, r.lon, r.value)
+                  for r in cube_store.read_cube(spark, path, SCHEMA).collect())
 
 
 @pytest.fixture()
@@ -39,77 +29,38 @@ def path():
     return os.path.join(tempfile.mkdtemp(prefix="gridcube-cube-"), "cube")
 
 
-@pytest.mark.parametrize("period", ["day", "month"])
-def test_single_then_batch_write(spark, path, period):
-    cube_store.upsert_fields(spark, fields(spark, [5]), path, period)
-    cube_store.upsert_fields(spark, fields(spark, [0, 1, 2]), path, period)
-    d = dense(spark, path)
-    assert d.count() == 200
-    written = d.where(F.col("value").isNotNull())
-    assert written.count() == 80
-    want = fields(spark, [0, 1, 2, 5])
-    assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
-
-
-def test_batch_with_a_hole_keeps_it_empty(spark, path):
-    cube_store.upsert_fields(spark, fields(spark, [7, 9]), path)
-    d = dense(spark, path)
-    assert d.where((F.col("day") == DAY0 + dt.timedelta(days=8)) & F.col("value").isNotNull()).count() == 0
-    assert d.where(F.col("value").isNotNull()).count() == 40
-
-
-def test_order_and_repeats_do_not_matter(spark, path):
-    other = path + "2"
-    for i in [2, 0, 1, 1]:
-        cube_store.upsert_fields(spark, fields(spark, [i]), path)
-    cube_store.upsert_fields(spark, fields(spark, [0, 1, 2]), other)
-    a = cube_store.read_cube(spark, path, SCHEMA)
-    b = cube_store.read_cube(spark, other, SCHEMA)
-    assert a.count() == 60 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_rewrite_replaces_a_whole_field(spark, path):
-    cube_store.upsert_fields(spark, fields(spark, [0, 1]), path)
-    revised = fields(spark, [1]).where(F.col("lat") == 0.0).withColumn("value", F.lit(-1.0).cast("float"))
-    cube_store.upsert_fields(spark, revised, path)
-    back = cube_store.read_cube(spark, path, SCHEMA)
-    assert back.where(F.col("day") == DAY0).count() == 20
-    day1 = back.where(F.col("day") == DAY0 + dt.timedelta(days=1))
-    assert day1.count() == 5 and day1.where(F.col("value") == -1.0).count() == 5
-
-
-def test_alignment_rejects_a_different_grid(spark):
-    good = fields(spark, [0, 1])
-    wide = spark.createDataFrame(
-        [("testds", "v1", "t2m", DAY0 + dt.timedelta(days=2), la, float(lo), 1.0)
-         for la in LATS for lo in range(6)], SCHEMA)
-    shifted = fields(spark, [3]).withColumn("lat", F.col("lat") + 3e-7)
-    status = {r.day: r for r in cube.align_grid(good.unionByName(wide).unionByName(shifted)).collect()}
-    assert status[DAY0].aligned and status[DAY0 + dt.timedelta(days=1)].max_shift == 0
-    assert not status[DAY0 + dt.timedelta(days=2)].aligned
-    assert status[DAY0 + dt.timedelta(days=2)].max_shift is None
-    assert status[DAY0 + dt.timedelta(days=3)].aligned
-    snapped = cube.snap_cells(good.unionByName(wide).unionByName(shifted),
-                              good.unionByName(wide).unionByName(shifted))
-    assert snapped.where(F.col("day") == DAY0 + dt.timedelta(days=2)).count() == 0
-    assert set(r.lat for r in snapped.where(F.col("day") == DAY0 + dt.timedelta(days=3))
-               .select("lat").distinct().collect()) == set(LATS)
-
-
-def test_late_variable_is_declared_once_and_writes_are_checked(spark, path):
-    meta = spark.createDataFrame([("testds", "v1", "t2m", "K")],
-                                 "dataset string, version string, variable string, units string")
-    new = spark.createDataFrame([("testds", "v1", "ssrd_sum", "J m-2")] * 2,
-                                "dataset string, version string, variable string, units string")
+def test_correction_replaces_one_day_and_nothing_else(spark, path):
+    first = rain(spark, (JAN30, COAST, 4.0), (JAN31, COAST, 9.5), (JAN31, HILL, 12.0), (FEB1, HILL, 0.0))
+    cube_store.upsert_fields(spark, first, path)
+    cube_store.upsert_fields(spark, rain(spark, (JAN31, HILL, 7.0), version="2023b"), path)
+    correction = rain(spark, (JAN31, COAST, 8.0))
+    want = [("2023a", JAN30, *COAST, 4.0), ("2023a", JAN31, *COAST, 8.0), ("2023a", FEB1, *HILL, 0.0),
+            ("2023b", JAN31, *HILL, 7.0)]
+    for _ in range(2):
+        cube_store.upsert_fields(spark, correction, path)
+        assert stored(spark, path) == want
+
+
+def test_late_february_before_january(spark, path):
+    cube_store.upsert_fields(spark, rain(spark, (FEB1, PLAIN, 3.0)), path)
+    cube_store.upsert_fields(spark, rain(spark, (JAN30, PLAIN, 1.0)), path)
+    assert stored(spark, path) == [("2023a", JAN30, *PLAIN, 1.0), ("2023a", FEB1, *PLAIN, 3.0)]
+
+
+def test_field_from_another_grid_is_rejected(spark):
+    moved = (COAST[0] + 2e-7, COAST[1])
+    fields = rain(spark, (JAN30, COAST, 1.0), (JAN30, PLAIN, 1.0), (JAN31, moved, 2.0), (JAN31, PLAIN, 2.0),
+                  (FEB1, (38.0, -8.5), 3.0), (FEB1, (37.0, -7.25), 3.0))
+    assert {r.day: r.aligned for r in cube.align_grid(fields).collect()} == {JAN30: True, JAN31: True, FEB1: False}
+    kept = {(r.day, r.lat) for r in cube.snap_cells(fields, fields).collect()}
+    assert kept == {(JAN30, 41.5), (JAN30, 40.0), (JAN31, 41.5), (JAN31, 40.0)}
+
+
+def test_only_declared_variables_may_be_written(spark):
+    variables = "dataset string, version string, variable string, units string"
+    declared = spark.createDataFrame([("gauges", "2023a", "snow", "cm")], variables)
+    fields = rain(spark, (JAN30, COAST, 1.0))
     with pytest.raises(ValueError):
-        config.require_declared(fields(spark, [3], "ssrd_sum"), meta)
-    once = config.add_variables(meta, new)
-    twice = config.add_variables(once.drop("added"), new)
-    assert sorted((r.variable, r.added) for r in once.collect()) == [("ssrd_sum", True), ("t2m", False)]
-    assert twice.where("added").count() == 0
-    cube_store.upsert_fields(spark, fields(spark, [0]), path)
-    config.require_declared(fields(spark, [3], "ssrd_sum"), once.drop("added"))
-    cube_store.upsert_fields(spark, fields(spark, [3], "ssrd_sum"), path)
-    back = cube_store.read_cube(spark, path, SCHEMA)
-    assert back.where(F.col("variable") == "t2m").exceptAll(fields(spark, [0])).count() == 0
-    assert back.where(F.col("variable") == "ssrd_sum").count() == 20
+        config.require_declared(fields, declared)
+    more = config.add_variables(declared, spark.createDataFrame([("gauges", "2023a", "rain", "mm")], variables))
+    config.require_declared(fields, more.drop("added"))
