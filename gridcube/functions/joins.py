@@ -1,34 +1,9 @@
-"""Join helpers that keep joins equi-joins and broadcasts bounded."""
+"""Box joins as equi-joins on the squares that boxes touch."""
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a helper broadcasts after checking.  Beyond it the
-# join is left to the planner (sort-merge, or an adaptive broadcast).
-BROADCAST_MAX_ROWS = 200_000
-
-
-# Row-count checks already made in this process, by plan.  The same
-# configuration tables are checked by many jobs; each plan is counted once.
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of a small side; a larger side
-    is returned as it is and joined by shuffle.  The outcome is remembered per
-    plan, so repeated checks of one table cost a single count.
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
-    return F.broadcast(df) if small else df
-
-
 def box_bins(boxes: DataFrame, bin_deg: float, margin: float = 0.0) -> DataFrame:
     """Explode each box into the ``bin_deg`` squares it touches.
 
@@ -61,6 +36,18 @@ def join_boxes(cells: DataFrame, boxes: DataFrame, lat: str, lon: str,
     cells joined to them on bin; the exact predicate then filters candidates.
     """
     binned = box_bins(boxes, bin_deg, margin)
-    binned = bounded_broadcast(binned)
     keyed = cells.select("*", *point_bin(F.col(lat), F.col(lon), bin_deg))
     return keyed.join(binned, ["_by", "_bx"]).where(inside).drop("_by", "_bx")
+
+
+def keep_in_boxes(cells: DataFrame, boxes: DataFrame, lat: str, lon: str,
+                  inside: Column, bin_deg: float = 1.0, margin: float = 0.0) -> DataFrame:
+    """The cells for which ``inside`` holds with at least one box, each once.
+
+    Needs no shuffle of the cells while the boxes stay below Spark's broadcast
+    threshold, so it can cut a global field down before any grouping.
+    """
+    binned = box_bins(boxes, bin_deg, margin).withColumnsRenamed({"_by": "_box_y", "_bx": "_box_x"})
+    keyed = cells.select("*", *point_bin(F.col(lat), F.col(lon), bin_deg))
+    same_bin = (F.col("_by") == F.col("_box_y")) & (F.col("_bx") == F.col("_box_x"))
+    return keyed.join(binned, same_bin & inside, "left_semi").drop("_by", "_bx")

@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcube.functions.joins import bounded_broadcast
 from gridcube.operators.ledger import SERIES, coverage, gap_runs
 
 # Days of lateness tolerated: the verify report warns after LATE_DAYS, and a
@@ -38,7 +37,7 @@ def health_findings(merged: DataFrame, datasets: DataFrame, as_of, cap_at_end: b
     cov = coverage(merged)
     runs = gap_runs(merged).groupBy(*SERIES).agg(F.min("gap_start").alias("gap_first"),
                                                  F.max("gap_end").alias("gap_last"))
-    lag = bounded_broadcast(datasets.select("dataset", "version", "lag_days", "end_date"))
+    lag = datasets.select("dataset", "version", "lag_days", "end_date")
     s = cov.join(runs, SERIES, "left").join(lag, ["dataset", "version"], "left")
     late = _lateness(as_of, cap_at_end)
 
@@ -72,10 +71,10 @@ def scene_status(merged: DataFrame, entries: DataFrame, datasets: DataFrame,
     """
     cov = coverage(merged).select(*SERIES, "first_day", "last_day", "n_gaps")
     logged = entries.select("dataset", "version", "scene").distinct().withColumn("_logged", F.lit(True))
-    variables = bounded_broadcast(dataset_variables.select("dataset", "version", "variable")
+    variables = (dataset_variables.select("dataset", "version", "variable")
                                   .distinct())
     pairs = scenes.select("scene", "kind").crossJoin(variables)
-    lag = bounded_broadcast(datasets.select("dataset", "version", "lag_days", "end_date"))
+    lag = datasets.select("dataset", "version", "lag_days", "end_date")
     s = (pairs.join(cov, SERIES, "left").join(lag, ["dataset", "version"], "left")
          .join(logged, ["dataset", "version", "scene"], "left"))
     late = _lateness(as_of)
@@ -119,10 +118,10 @@ def catalog_table(merged: DataFrame, datasets: DataFrame, dataset_variables: Dat
     ``complete`` with no gaps and lateness of at most 90 days, else ``partial``.
     """
     cov = coverage(merged).where(F.col("n_written") > 0)
-    units = bounded_broadcast(dataset_variables.select("dataset", "version", "variable", "units")
+    units = (dataset_variables.select("dataset", "version", "variable", "units")
                               .dropDuplicates(["dataset", "version", "variable"]))
-    boxes = bounded_broadcast(scenes.select("scene", bbox_text().alias("bbox")))
-    lag = bounded_broadcast(datasets.select("dataset", "version", "lag_days", "end_date"))
+    boxes = scenes.select("scene", bbox_text().alias("bbox"))
+    lag = datasets.select("dataset", "version", "lag_days", "end_date")
     res = resolution.select("dataset", "version", "resolution_deg")
     s = (cov.join(units, ["dataset", "version", "variable"]).join(boxes, "scene")
          .join(lag, ["dataset", "version"], "left").join(res, ["dataset", "version"], "left"))
@@ -153,7 +152,7 @@ def grid_resolution(axes: DataFrame, scenes: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("_n"),
                       F.abs(F.max_by("coord", "idx") - F.min_by("coord", "idx")).alias("_step"))
                  .where(F.col("_n") == 2))
-    ids = bounded_broadcast(scenes.select("scene", "scene_id"))
+    ids = scenes.select("scene", "scene_id")
     return (per_scene.join(ids, "scene")
             .groupBy("dataset", "version")
             .agg(F.min_by(F.struct("scene", "_step"), "scene_id").alias("_s"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcube.functions.days import days_between
+from gridcube.functions.joins import join_boxes
 from gridcube.operators.normalize import crop_bbox
 
 FIELD_KEY = ["dataset", "version", "variable"]
@@ -53,73 +54,75 @@ def derive_axes(daily: DataFrame, scenes: DataFrame) -> DataFrame:
     return _numbered(_axis_rows(in_scene, keys), keys).select(*keys, "axis", "idx", "coord")
 
 
-def field_axes(daily: DataFrame) -> DataFrame:
-    """Numbered distinct coordinates of every delivered field (variable and day)."""
-    keys = FIELD_KEY + ["day"]
-    return _numbered(_axis_rows(daily, keys), keys)
+def field_grids(cells: DataFrame, keys: list[str] = FIELD_KEY,
+                known: DataFrame | None = None) -> DataFrame:
+    """Every field's grid beside the stored grid of its variable, and how they agree.
 
+    A field is one day of the variable that ``keys`` name.  The stored grid is
+    the one in ``known`` (keys, ``stored_lats``, ``stored_lons``) or else that
+    of the earliest day here.  A field is ``aligned`` when both axes have the
+    stored length and every coordinate is within ``1e-6 + 1e-5 * |stored|`` of
+    the stored one at the same position; ``max_shift`` is the largest
+    difference when the lengths match.  One row per field: keys, ``day``,
+    ``lats``, ``lons``, ``stored_lats``, ``stored_lons``, ``aligned``, ``max_shift``.
+    """
+    def axis(name):
+        return F.array_sort(F.collect_list(F.when(F.col("axis") == name, F.col("coord"))))
+
+    grids = (_axis_rows(cells, keys + ["day"]).groupBy(*keys, "day")
+             .agg(axis("lat").alias("lats"), axis("lon").alias("lons")))
+    first = (grids.groupBy(*keys).agg(F.min_by(F.struct("lats", "lons"), "day").alias("_f"))
+             .select(*keys, F.col("_f.lats").alias("stored_lats"), F.col("_f.lons").alias("stored_lons")))
+    if known is not None:
+        first = first.join(known, keys, "left_anti").unionByName(known)
+    same_shape = ((F.size("lats") == F.size("stored_lats"))
+                  & (F.size("lons") == F.size("stored_lons")))
+    pairs = F.arrays_zip(F.concat("lats", "lons").alias("here"),
+                         F.concat("stored_lats", "stored_lons").alias("stored"))
+    return (grids.join(first, keys).withColumn("_pairs", F.when(same_shape, pairs))
+            .withColumn("aligned", F.coalesce(F.forall("_pairs", lambda p: F.abs(
+                p["here"] - p["stored"]) <= ATOL + RTOL * F.abs(p["stored"])), F.lit(False)))
+            .withColumn("max_shift", F.array_max(F.transform(
+                "_pairs", lambda p: F.abs(p["here"] - p["stored"]))))
+            .drop("_pairs"))
+
+
+def align_grid(cells: DataFrame) -> DataFrame:
+    """Per field: the length of its axes and whether they match the stored grid."""
+    return field_grids(cells).select(
+        *FIELD_KEY, "day", F.size("lats").alias("n_lat"), F.size("lons").alias("n_lon"),
+        "aligned", "max_shift")
+
+
+def snap_cells(cells: DataFrame, grids: DataFrame, keys: list[str] = FIELD_KEY) -> DataFrame:
+    """Cells on the stored coordinates, without the fields whose grid was rejected.
+
+    ``grids`` comes from :func:`field_grids`, saved.  Most fields match their
+    stored grid exactly and pass through; only the coordinates of shifted
+    fields are looked up.
+    """
+    field = keys + ["day"]
+    shifted = grids.where(F.col("aligned") & (F.col("max_shift") > 0))
 
-def stored_axes(daily: DataFrame) -> DataFrame:
-    """The grid of each variable: the numbered axes of its earliest delivered day."""
-    first = daily.groupBy(*FIELD_KEY).agg(F.min("day").alias("day"))
-    return (field_axes(daily).join(first, FIELD_KEY + ["day"], "left_semi")
-            .select(*FIELD_KEY, "axis", "idx", F.col("coord").alias("stored")))
+    def moves(axis):
+        pairs = F.arrays_zip(F.col(f"{axis}s").alias("here"), F.col(f"stored_{axis}s").alias("stored"))
+        return shifted.select(*field, F.explode(pairs).alias("_p")).select(
+            *field, F.col("_p.here").alias(axis), F.col("_p.stored").alias(f"_{axis}"))
 
+    return (cells.join(grids.where(~F.col("aligned")).select(*field), field, "left_anti")
+            .join(moves("lat"), field + ["lat"], "left").join(moves("lon"), field + ["lon"], "left")
+            .withColumn("lat", F.coalesce("_lat", "lat")).withColumn("lon", F.coalesce("_lon", "lon"))
+            .select(*cells.columns))
 
-def align_grid(daily: DataFrame) -> DataFrame:
-    """Check every field against its variable's stored grid, position by position.
 
-    A field is aligned when both axes have the stored length and every
-    coordinate is within ``1e-6 + 1e-5 * |stored|`` of the stored one at the
-    same position.  ``max_shift`` is the largest difference when the lengths
-    match.  Also returns the per-position comparison for snapping.
-    """
-    keys = FIELD_KEY + ["day"]
-    fa = field_axes(daily)
-    st = stored_axes(daily)
-    counts = fa.groupBy(*keys).agg(
-        F.count_if(F.col("axis") == "lat").cast("int").alias("n_lat"),
-        F.count_if(F.col("axis") == "lon").cast("int").alias("n_lon"))
-    st_counts = st.groupBy(*FIELD_KEY).agg(
-        F.count_if(F.col("axis") == "lat").cast("int").alias("_s_lat"),
-        F.count_if(F.col("axis") == "lon").cast("int").alias("_s_lon"))
-    diff = F.abs(F.col("coord") - F.col("stored"))
-    close = diff <= ATOL + RTOL * F.abs(F.col("stored"))
-    compared = (fa.join(st, FIELD_KEY + ["axis", "idx"])
-                .groupBy(*keys).agg(F.max(diff).alias("_shift"), F.bool_and(close).alias("_close")))
-    same_shape = (F.col("n_lat") == F.col("_s_lat")) & (F.col("n_lon") == F.col("_s_lon"))
-    out = (counts.join(st_counts, FIELD_KEY).join(compared, keys, "left")
-           .select(*keys, "n_lat", "n_lon",
-                   F.coalesce(same_shape & F.col("_close"), F.lit(False)).alias("aligned"),
-                   F.when(same_shape, F.col("_shift")).alias("max_shift")))
-    return out
-
-
-def snap_cells(cells: DataFrame, daily: DataFrame) -> DataFrame:
-    """Cells of aligned fields carrying the stored coordinates; rejected fields dropped.
-
-    Fields that match the stored grid exactly pass through untouched; only the
-    few shifted fields are mapped, position by position, to stored coordinates.
-    """
-    keys = FIELD_KEY + ["day"]
-    status = align_grid(daily)
-    exact = status.where(F.col("aligned") & (F.col("max_shift") == 0)).select(*keys)
-    shifted = status.where(F.col("aligned") & (F.col("max_shift") > 0)).select(*keys)
-    same = cells.join(exact, keys, "left_semi")
-    mapping = (field_axes(daily).join(shifted, keys, "left_semi")
-               .join(stored_axes(daily), FIELD_KEY + ["axis", "idx"]))
-    lat_map = mapping.where(F.col("axis") == "lat").select(
-        *keys, F.col("coord").alias("lat"), F.col("stored").alias("_slat"))
-    lon_map = mapping.where(F.col("axis") == "lon").select(
-        *keys, F.col("coord").alias("lon"), F.col("stored").alias("_slon"))
-    moved = (cells.join(shifted, keys, "left_semi")
-             .join(lat_map, keys + ["lat"]).join(lon_map, keys + ["lon"])
-             .withColumn("lat", F.col("_slat")).withColumn("lon", F.col("_slon"))
-             .drop("_slat", "_slon"))
-    return same.unionByName(moved)
-
-
-def dense_view(snapped: DataFrame, daily: DataFrame) -> DataFrame:
+def variable_grids(grids: DataFrame) -> DataFrame:
+    """One row per variable: its stored axes, first and last delivered day."""
+    return grids.groupBy(*FIELD_KEY).agg(
+        F.any_value("stored_lats").alias("_lats"), F.any_value("stored_lons").alias("_lons"),
+        F.min("day").alias("_d0"), F.max("day").alias("_d1"))
+
+
+def dense_view(snapped: DataFrame, grids: DataFrame) -> DataFrame:
     """Every stored cell for every day of each variable's delivered range.
 
     Days run from the first to the last delivered day; a day or cell never
@@ -127,16 +130,8 @@ def dense_view(snapped: DataFrame, daily: DataFrame) -> DataFrame:
     day and latitude) are spread across partitions before their cells are
     generated, then joined to the cube on (variable, day, lat, lon).
     """
-    st = stored_axes(daily)
-    grids = (st.groupBy(*FIELD_KEY)
-             .agg(F.array_sort(F.collect_list(F.when(F.col("axis") == "lat", F.col("stored"))))
-                  .alias("_lats"),
-                  F.array_sort(F.collect_list(F.when(F.col("axis") == "lon", F.col("stored"))))
-                  .alias("_lons")))
-    span = daily.groupBy(*FIELD_KEY).agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
-    days = (span.join(grids, FIELD_KEY)
-            .select(*FIELD_KEY, "_lats", "_lons",
-                    F.explode(days_between(F.col("_d0"), F.col("_d1"))).alias("day")))
+    days = variable_grids(grids).select(*FIELD_KEY, "_lats", "_lons",
+                                        F.explode(days_between(F.col("_d0"), F.col("_d1"))).alias("day"))
     rows = (days.select(*FIELD_KEY, "day", F.explode("_lats").alias("lat"), "_lons")
             .repartition(*FIELD_KEY, "day", "lat"))
     lattice = rows.select(*FIELD_KEY, "day", "lat", F.explode("_lons").alias("lon"))
@@ -152,28 +147,61 @@ def nearest_on_axis(axis_values, target):
     return best["c"]
 
 
-def point_series(points: DataFrame, snapped: DataFrame, daily: DataFrame) -> DataFrame:
+def _nearest_series(located: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Daily values at located cells, null where there is none.
+
+    ``located`` has a row per point with its cell and the days ``_d0`` to
+    ``_d1``.  The cells are cut down to the located ones before anything else
+    is done with them, so the field around them is read but never shuffled.
+    """
+    cell = keys + ["lat", "lon"]
+    values = (cells.join(located.select(*cell).distinct(), cell, "left_semi")
+              .groupBy(*cell, "day").agg(F.max("value").alias("value")))
+    days = located.withColumn("day", F.explode(days_between(F.col("_d0"), F.col("_d1"))))
+    return days.join(values, cell + ["day"], "left")
+
+
+def point_series(points: DataFrame, snapped: DataFrame, grids: DataFrame) -> DataFrame:
     """Daily series at the stored cell nearest each point.
 
     Each axis is matched on its own with no distance limit, so points far off
     the grid get the edge cell.  One row per point and day of the cube's
-    range, null where the cube holds nothing.
+    range, null where the cube holds nothing.  ``snapped`` may hold a cell more
+    than once; its largest value counts.
     """
-    st = stored_axes(daily)
-    grid = (st.groupBy(*FIELD_KEY)
-            .agg(F.collect_list(F.when(F.col("axis") == "lat", F.col("stored"))).alias("_lats"),
-                 F.collect_list(F.when(F.col("axis") == "lon", F.col("stored"))).alias("_lons")))
-    span = daily.groupBy(*FIELD_KEY).agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
-    cube = grid.join(span, FIELD_KEY)
     located = (points.select("point_id", F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
-               .crossJoin(F.broadcast(cube))
-               .select(*FIELD_KEY, "point_id",
+               .crossJoin(variable_grids(grids))
+               .select(*FIELD_KEY, "point_id", "_d0", "_d1",
                        nearest_on_axis(F.col("_lats"), F.col("_plat")).alias("lat"),
-                       nearest_on_axis(F.col("_lons"), F.col("_plon")).alias("lon"),
-                       F.explode(days_between(F.col("_d0"), F.col("_d1"))).alias("day")))
-    keys = FIELD_KEY + ["day", "lat", "lon"]
-    return (located.join(snapped.select(*keys, "value"), keys, "left")
-            .select("point_id", "day", "lat", "lon", "value"))
+                       nearest_on_axis(F.col("_lons"), F.col("_plon")).alias("lon")))
+    return _nearest_series(located, snapped, FIELD_KEY).select("point_id", "day", "lat", "lon", "value")
+
+
+def point_history(points: DataFrame, scenes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Daily history at each point, read from the written scene cubes.
+
+    A point is read from every scene whose box holds it, edges included, at the
+    nearest latitude and the nearest longitude of that scene's cube; points in
+    no scene give no rows.  One row per point, series and day from the first
+    to the last day that the cube holds.  Only cubes of scenes that hold a point
+    are read.
+    """
+    series = ["scene"] + FIELD_KEY
+    inside = (F.col("lat").between(F.col("south"), F.col("north"))
+              & F.col("lon").between(F.col("west"), F.col("east")))
+    placed = (join_boxes(points.select("point_id", "lat", "lon"), scenes, "lat", "lon", inside)
+              .select("point_id", "scene", F.col("lat").alias("_plat"), F.col("lon").alias("_plon")))
+    read = stored.join(placed.select("scene").distinct(), "scene", "left_semi")
+    span = read.groupBy(*series).agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
+    axes = (_axis_rows(read, series).groupBy(*series)
+            .agg(F.collect_list(F.when(F.col("axis") == "lat", F.col("coord"))).alias("_lats"),
+                 F.collect_list(F.when(F.col("axis") == "lon", F.col("coord"))).alias("_lons")))
+    located = (placed.join(axes.join(span, series), "scene")
+               .select(*series, "point_id", "_d0", "_d1",
+                       nearest_on_axis(F.col("_lats"), F.col("_plat")).alias("lat"),
+                       nearest_on_axis(F.col("_lons"), F.col("_plon")).alias("lon")))
+    return _nearest_series(located, read, series).select(
+        "point_id", *series, "day", "lat", "lon", "value")
 
 
 def area_series(cells: DataFrame, scenes: DataFrame) -> DataFrame:

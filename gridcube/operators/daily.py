@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gridcube.functions.days import HOURS_PER_DAY, WINDOWS, day_label
 from gridcube.functions.geo import wrap_lon
-from gridcube.functions.joins import bounded_broadcast
 from gridcube.operators.normalize import analysis_step, standardize_hourly, valid_time
 
 # Day window used by each hourly statistic: totals are hour-ending, as
@@ -39,10 +38,8 @@ def complete_days(hourly: DataFrame, ts: str = "ts",
 
 
 def _complete_labels(hourly: DataFrame, ts: str = "ts") -> DataFrame:
-    """Complete (variable, window, day) triples, broadcast when bounded."""
-    done = (complete_days(hourly, ts).where("complete")
-            .select("variable", "window", "day"))
-    return bounded_broadcast(done)
+    """Complete (variable, window, day) triples."""
+    return complete_days(hourly, ts).where("complete").select("variable", "window", "day")
 
 
 def _aggregate(values, statistic):
@@ -87,20 +84,24 @@ def daily_sum(hourly: DataFrame) -> DataFrame:
     return daily_aggregate(hourly, "sum")
 
 
-def daily_stats(hourly: DataFrame, routes: DataFrame) -> DataFrame:
+def daily_stats(hourly: DataFrame, routes: DataFrame,
+                time_steps: DataFrame | None = None) -> DataFrame:
     """Daily output variables, each with its configured statistic.
 
     ``routes`` holds ``dataset, version, variable, source, statistic`` for the
     outputs routed to the hourly feed (see ``route_variables``).  One source
     can feed several outputs; each standardized hour row meets its outputs
-    through a broadcast of the bounded routing table, and a single grouping
+    through a join with the small routing table, and a single grouping
     computes every output, keyed by the source cell so the rows stay in the
     partitions of the standardization shuffle.
+
+    When ``hourly`` was cut to an area, ``time_steps`` is the uncut feed, over
+    which days are judged complete.
     """
     hourly_routes = routes.where(F.col("route") == "hourly") if "route" in routes.columns else routes
-    r = bounded_broadcast(hourly_routes.select(
+    r = hourly_routes.select(
         "dataset", "version", F.col("variable").alias("_output"),
-        F.col("source").alias("variable"), "statistic"))
+        F.col("source").alias("variable"), "statistic")
     std = standardize_hourly(hourly.join(r.select("variable").distinct(), "variable", "left_semi"))
     label = (F.when(F.col("statistic") == "sum", day_label(F.col("ts"), "hour_ending"))
              .otherwise(day_label(F.col("ts"), "calendar")))
@@ -113,7 +114,7 @@ def daily_stats(hourly: DataFrame, routes: DataFrame) -> DataFrame:
     value = (F.when(F.col("statistic") == "max", F.col("_max"))
              .when(F.col("statistic") == "mean", F.col("_mean").cast("float"))
              .otherwise(F.col("_sum").cast("float")))
-    done = _complete_labels(hourly)
+    done = _complete_labels(hourly if time_steps is None else time_steps)
     return (grouped.join(done, ["variable", "window", "day"], "left_semi")
             .select("dataset", "version", F.col("_output").alias("variable"), "day",
                     "lat", "lon", value.alias("value")))
@@ -130,16 +131,19 @@ def analysis_daily_mean(cycles: DataFrame) -> DataFrame:
             .agg(F.avg(F.col("value").cast("double")).cast("float").alias("value")))
 
 
-def forecast_daily_mean(cycles: DataFrame) -> DataFrame:
-    """Mean of forecast steps over each complete hour-ending day, per cell."""
+def forecast_daily_mean(cycles: DataFrame, time_steps: DataFrame | None = None) -> DataFrame:
+    """Mean of forecast steps over each complete hour-ending day, per cell.
+
+    When ``cycles`` was cut to an area, ``time_steps`` is the uncut feed.
+    """
     vt = valid_time(cycles)
     per_cell = (vt.groupBy("variable", day_label(F.col("valid_ts"), "hour_ending").alias("day"),
                            "lat", wrap_lon(F.col("lon")).alias("lon"))
                 .agg(F.avg(F.col("value").cast("double")).cast("float").alias("value")))
-    axis = (cycles.where(F.col("product") == "forecast")
+    axis = ((cycles if time_steps is None else time_steps).where(F.col("product") == "forecast")
             .select("variable", (F.col("cycle_ts") + F.make_dt_interval(
                 F.lit(0), F.col("step_h"))).alias("valid_ts")))
-    done = bounded_broadcast(
+    done = (
         complete_days(axis, "valid_ts", ("hour_ending",)).where("complete")
         .select("variable", "day"))
     return per_cell.join(done, ["variable", "day"], "left_semi")

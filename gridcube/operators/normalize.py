@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.functions.geo import centre_in_box, footprint_overlaps, wrap_lon
-from gridcube.functions.joins import bounded_broadcast, join_boxes
+from gridcube.functions.joins import join_boxes, keep_in_boxes
 
 CELL_KEY = ["variable", "ts", "lat", "lon"]
 
@@ -82,8 +82,8 @@ def mask_nodata(daily: DataFrame, datasets: DataFrame) -> DataFrame:
     The sentinel configured for the dataset beats the one written in the file;
     with neither, only non-finite values are masked.  Repeats are kept.
     """
-    cfg = bounded_broadcast(datasets.select("dataset", "version",
-                                            F.col("nodata").alias("_cfg_nodata")))
+    cfg = datasets.select("dataset", "version",
+                                            F.col("nodata").alias("_cfg_nodata"))
     joined = daily.join(cfg, ["dataset", "version"], "left")
     sentinel = F.coalesce(F.col("_cfg_nodata"), F.col("nodata"))
     return joined.select("dataset", "version", "variable", "day", "lat", "lon",
@@ -116,6 +116,21 @@ def crop_bbox(cells: DataFrame, scenes: DataFrame, lat: str = "lat", lon: str =
     return out.drop("_wlon", "west", "south", "east", "north")
 
 
+def in_some_scene(cells: DataFrame, scenes: DataFrame, cell_size: float = 0.0,
+                  lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """The cells that some scene holds, unchanged and each once.
+
+    By centre, or with a ``cell_size`` by the cell's area.  Applied before
+    grouping, it keeps the rest of the globe out of the shuffle.
+    """
+    half = cell_size / 2
+    boxes = scenes.select("west", "south", "east", "north")
+    inside = (footprint_overlaps(F.col(lat), F.col("_wlon"), half) if cell_size
+              else centre_in_box(F.col(lat), F.col("_wlon")))
+    keyed = cells.withColumn("_wlon", wrap_lon(F.col(lon)))
+    return keep_in_boxes(keyed, boxes, lat, "_wlon", inside, margin=half).drop("_wlon")
+
+
 def clip_footprint(cells: DataFrame, scenes: DataFrame, cell_size: float = 0.05,
                    lat: str = "lat", lon: str = "lon", bin_deg: float = 1.0) -> DataFrame:
     """Pairs each cell with every scene its area overlaps with positive area.

@@ -169,35 +169,34 @@ def overviews(snapped: DataFrame, factors=(2, 4, 8), size: int = TILE_SIZE,
     """Coarser zoom levels of each non-empty tile by block means that ignore no data.
 
     Row ``y = n - 1 - i`` counts from the north edge, column ``x = j`` from
-    the west.  No-data cells add nothing to a mean, so block sums and counts
-    come from the delivered cells alone, each level from the one below; every
-    block of the lattice is then listed per tile and joined to its sums.
+    the west.  The blocks of all levels are numbered in one sequence, so one
+    grouping in the tile's own partition computes every mean and one dense
+    array lists every block.
     """
     n = int(round(size / cell_size))
-    cells = lattice_cells(snapped, size, cell_size).where("_valid")
-    level = (cells.where("_placed").groupBy(*TILE_KEY, (F.lit(n - 1) - F.col("i")).alias("by"),
-                           F.col("j").alias("bx"))
-             .agg(F.max("value").cast("double").alias("_v"))
-             .select(*TILE_KEY, "by", "bx", F.coalesce("_v", F.lit(0.0)).alias("_s"),
-                     F.col("_v").isNotNull().cast("long").alias("_c")))
-    prev = 1
-    sums = None
-    for f in sorted(factors):
-        step = f // prev
-        level = (level.groupBy(*TILE_KEY, F.floor(F.col("by") / step).cast("int").alias("by"),
-                               F.floor(F.col("bx") / step).cast("int").alias("bx"))
-                 .agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
-        tagged = level.withColumn("factor", F.lit(f))
-        sums = tagged if sums is None else sums.unionByName(tagged)
-        prev = f
-    tiles_ = cells.select(*TILE_KEY).distinct()
-    last = (F.lit(n) / F.col("factor")).cast("int") - 1
-    blocks = (tiles_.withColumn("factor", F.explode(F.array(*[F.lit(f) for f in sorted(factors)])))
-              .withColumn("by", F.explode(F.sequence(F.lit(0), last)))
-              .withColumn("bx", F.explode(F.sequence(F.lit(0), last))))
-    out = blocks.join(sums, TILE_KEY + ["factor", "by", "bx"], "left")
-    value = F.when(F.col("_c") > 0, F.col("_s") / F.col("_c")).cast("float")
-    return out.select(*TILE_KEY, "factor", "by", "bx", value.alias("value"))
+    starts, total = [], 0
+    for f in factors:
+        starts.append((f, total, n // f))
+        total += (n // f) ** 2
+    y = F.lit(n - 1) - F.col("i")
+    numbers = F.array(*[(F.lit(start) + F.floor(y / f) * side + F.floor(F.col("j") / f)).cast("int")
+                        for f, start, side in starts])
+    cells = (lattice_cells(snapped, size, cell_size).where("_valid")
+             .groupBy(*TILE_KEY, "i", "j", "_placed").agg(F.max("value").alias("value")))
+    blocks = (cells.select(*TILE_KEY, F.col("value").cast("double").alias("value"),
+                           F.explode(F.when(F.col("_placed"), numbers)
+                                     .otherwise(F.array(F.lit(None).cast("int")))).alias("k"))
+              .groupBy(*TILE_KEY, "k").agg(F.avg("value").cast("float").alias("value")))
+    dense = (blocks.groupBy(*TILE_KEY)
+             .agg(F.array_sort(F.collect_list(F.when(F.col("k").isNotNull(), F.struct("k", "value"))))
+                  .alias("_c"))
+             .select(*TILE_KEY, F.posexplode(dense_lattice(F.col("_c"), total)).alias("_k", "value")))
+    level = F.lit(None)
+    for f, start, side in starts:
+        k = F.col("_k") - start
+        level = F.when(k >= 0, F.struct(F.lit(f).alias("factor"), F.floor(k / side).cast("int").alias("by"),
+                                        (k % side).cast("int").alias("bx"))).otherwise(level)
+    return dense.withColumn("_l", level).select(*TILE_KEY, "_l.factor", "_l.by", "_l.bx", "value")
 
 
 def tile_rasters(snapped: DataFrame, units: DataFrame, size: int = TILE_SIZE) -> DataFrame:

@@ -57,7 +57,7 @@ def write_catalog(rows: DataFrame, csv_path: str, json_path: str) -> None:
     box and a map from variable to units, span, days, gaps and status.  Both
     outputs are replaced whole.
     """
-    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(csv_path)
+    rows.repartition(1).write.mode("overwrite").option("header", True).csv(csv_path)
     per_scene = (rows.groupBy("dataset", "version", "scene")
                  .agg(F.first("bbox").alias("bbox"),
                       F.map_from_entries(F.collect_list(F.struct(

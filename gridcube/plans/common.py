@@ -4,8 +4,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcube.operators.normalize import masked_cells
+from gridcube.operators.cube import field_grids
+from gridcube.operators.normalize import in_some_scene, masked_cells
 from gridcube.sources.tables import table
+from gridcube.sources.workdir import save
 
 # Publication date at which the archive's catalog and status reports are run.
 REPORT_AS_OF = "2024-03-09"
@@ -43,3 +45,16 @@ def masked(spark: SparkSession, base: str, dataset: str | None = None,
     """Masked cells of the daily grids, optionally of one variable."""
     return masked_cells(daily_grids(spark, base, dataset, version, variable),
                         datasets(spark, base))
+
+
+def masked_in_scenes(spark: SparkSession, base: str, dataset: str | None = None,
+                     version: str | None = None, variable: str | None = None,
+                     cell_size: float = 0.0) -> DataFrame:
+    """Masked cells that some scene holds; the others are dropped before the grouping."""
+    near = in_some_scene(daily_grids(spark, base, dataset, version, variable), scenes(spark, base), cell_size)
+    return masked_cells(near, datasets(spark, base))
+
+
+def saved_grids(daily: DataFrame) -> DataFrame:
+    """The grid check of delivered daily fields, made once and saved for all that use it."""
+    return save(field_grids(daily), "grids")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from gridcube.functions.joins import join_boxes
 from gridcube.operators import config, cube, normalize
-from gridcube.plans.common import dataset_variables, masked, scenes
-from gridcube.plans.daily import MASKED_CELLS_SQL
+from gridcube.plans.common import (dataset_variables, datasets, masked, masked_in_scenes,
+                                   saved_grids, scenes)
+from gridcube.plans.daily import MASKED_CELLS_SQL, satellite_fields
 from gridcube.sources import cube_store
 from gridcube.sources.tables import table
 from gridcube.sources.workdir import fresh_dir
@@ -34,7 +35,8 @@ def _rain_daily(spark, base):
 def dense_view(spark, base):
     """Every stored cell for every day of each delivered variable's range."""
     daily = table(spark, base, "daily_grids")
-    return cube.dense_view(cube.snap_cells(masked(spark, base), daily), daily)
+    grids = saved_grids(daily)
+    return cube.dense_view(cube.snap_cells(masked(spark, base), grids), grids)
 
 
 def wide_view(spark, base):
@@ -42,8 +44,8 @@ def wide_view(spark, base):
     ds, ver, names = RAIN_V3
     daily = table(spark, base, "daily_grids").where(
         (F.col("dataset") == ds) & (F.col("version") == ver) & F.col("variable").isin(*names))
-    snapped = cube.snap_cells(masked(spark, base, ds, ver), daily)
-    return cube.wide_view(snapped.where(F.col("variable").isin(*names)), names)
+    cells = normalize.masked_cells(daily, datasets(spark, base))
+    return cube.wide_view(cube.snap_cells(cells, saved_grids(daily)), names)
 
 
 def assign_scenes(spark, base):
@@ -58,17 +60,27 @@ def assign_scenes(spark, base):
 def point_series(spark, base):
     """Daily rainfall series at the cell nearest each user point."""
     daily = _rain_daily(spark, base)
-    snapped = cube.snap_cells(masked(spark, base, *RAIN), daily)
-    return cube.point_series(table(spark, base, "query_points"), snapped, daily)
+    grids = saved_grids(daily)
+    snapped = cube.snap_cells(normalize.mask_nodata(daily, datasets(spark, base)), grids)
+    return cube.point_series(table(spark, base, "query_points"), snapped, grids)
+
+
+def cube_point_history(spark, base):
+    """Daily satellite history at each user point, read from the scene cubes written before."""
+    path = fresh_dir(spark, "scene_cubes") + "/cube"
+    grids = saved_grids(table(spark, base, "daily_grids"))
+    cube_store.upsert_fields(spark, satellite_fields(spark, base, grids), path, series=cube_store.SCENE_SERIES)
+    stored = cube_store.read_cube(spark, path, SCENE_CUBE_SCHEMA)
+    return cube.point_history(table(spark, base, "query_points"), scenes(spark, base), stored)
 
 
 def area_series(spark, base):
     """Daily mean and maximum rainfall over each scene."""
-    return cube.area_series(masked(spark, base, *RAIN), scenes(spark, base))
+    return cube.area_series(masked_in_scenes(spark, base, *RAIN), scenes(spark, base))
 
 
 def _scene_cells(spark, base, days):
-    cells = masked(spark, base, *RAIN).where(F.col("day").between(*days))
+    cells = masked_in_scenes(spark, base, *RAIN).where(F.col("day").between(*days))
     return normalize.crop_bbox(cells, scenes(spark, base)).select(
         "scene", "day", "lat", "lon", "value")
 
@@ -107,6 +119,7 @@ UPSERT_OLD_LAST = "2024-01-31"
 UPSERT_NEW_FIRST = "2024-01-25"
 CUBE_SCHEMA = ("dataset string, version string, variable string, day date, lat double, "
                "lon double, value float")
+SCENE_CUBE_SCHEMA = "scene string, " + CUBE_SCHEMA
 
 
 def upsert_cube(spark, base):

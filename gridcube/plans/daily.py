@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcube.functions.geo import wrap_lon
-from gridcube.operators import daily, normalize
-from gridcube.operators.cube import align_grid
+from gridcube.operators import cube, daily, normalize
 from gridcube.operators.config import route_variables as routes_of
-from gridcube.plans.common import dataset_variables, datasets, masked, scenes
-from gridcube.sources.workdir import fresh_dir
+from gridcube.plans.common import (dataset_variables, datasets, masked_in_scenes, saved_grids,
+                                   scenes)
 from gridcube.sources.tables import table
+from gridcube.sources.workdir import state_dir
 
 
 def hourly(spark: SparkSession, base: str) -> DataFrame:
@@ -100,9 +100,8 @@ def monthly_irradiation(spark, base):
 
 def crop_bbox(spark, base):
     """Hourly cells of every scene by centre, on the stored 0..360 longitudes."""
-    h = hourly(spark, base)
-    latest = normalize.latest_revision(h)
-    return (normalize.crop_bbox(latest, scenes(spark, base))
+    near = normalize.in_some_scene(hourly(spark, base), scenes(spark, base))
+    return (normalize.crop_bbox(normalize.latest_revision(near), scenes(spark, base))
             .select("scene", "variable", "ts", "lat", "lon", "value"))
 
 
@@ -113,7 +112,7 @@ def mask_nodata(spark, base):
 
 def clip_footprint(spark, base):
     """Daily grid cells of every scene whose area overlaps it."""
-    cells = masked(spark, base)
+    cells = masked_in_scenes(spark, base, cell_size=SATELLITE_CELL)
     return (normalize.clip_footprint(cells, scenes(spark, base))
             .select("scene", "dataset", "version", "variable", "day", "lat", "lon", "value"))
 
@@ -138,48 +137,56 @@ def require_columns(df: DataFrame, expected: dict) -> None:
         raise ValueError(f"delivered table does not match its schema: {wrong}")
 
 
-def satellite_absent_days(spark, base) -> DataFrame:
-    """Days inside each satellite variable's delivered span that the source lacks.
+SATELLITE_CELL = 0.05
 
-    These become ``missing`` ledger entries: absent at source, not gaps.
-    """
-    ds = datasets(spark, base).where(F.col("source") == "http_tiff").select("dataset", "version")
-    days = (table(spark, base, "daily_grids").join(F.broadcast(ds), ["dataset", "version"], "left_semi")
-            .select("dataset", "version", "variable", "day").distinct())
-    span = days.groupBy("dataset", "version", "variable").agg(F.min("day").alias("_a"),
-                                                             F.max("day").alias("_b"))
-    every = span.select("dataset", "version", "variable",
-                        F.explode(F.sequence("_a", "_b")).alias("day"))
-    return every.join(days, ["dataset", "version", "variable", "day"], "left_anti")
 
+def absent_days(grids: DataFrame) -> DataFrame:
+    """Days inside each variable's delivered span that the source lacks."""
+    key = ["dataset", "version", "variable"]
+    span = grids.groupBy(*key).agg(F.min("day").alias("_a"), F.max("day").alias("_b"))
+    every = span.select(*key, F.explode(F.sequence("_a", "_b")).alias("day"))
+    return every.join(grids.select(*key, "day"), key + ["day"], "left_anti")
 
-def scene_daily_satellite(spark, base):
-    """Satellite daily fields per scene: masked, clipped by footprint, named as outputs.
 
-    The delivered table is checked against its schema and each field against
-    its variable's grid (rejected fields are reported in the run folder), and
-    days absent at source are recorded there as missing ledger entries.
+def satellite_datasets(spark, base) -> DataFrame:
+    return datasets(spark, base).where(F.col("source") == "http_tiff").select("dataset", "version")
+
+
+def satellite_fields(spark, base, grids=None) -> DataFrame:
+    """Satellite cells per scene: masked, clipped by footprint, named as outputs.
+
+    With ``grids`` (a saved grid check) cells carry their stored coordinates
+    and rejected fields are left out, as in the written cubes.
     """
-    daily_table = table(spark, base, "daily_grids")
-    require_columns(daily_table, DAILY_GRID_COLUMNS)
-    run = fresh_dir(spark, "satellite")
-    ds = datasets(spark, base).where(F.col("source") == "http_tiff").select("dataset", "version")
-    (align_grid(daily_table.join(F.broadcast(ds), ["dataset", "version"], "left_semi"))
-     .where(~F.col("aligned")).write.mode("overwrite").parquet(f"{run}/rejected_fields"))
-    outputs_of = (dataset_variables(spark, base).where(F.col("daily_source").isNotNull())
-                  .select("dataset", "version", F.col("daily_source").alias("variable"),
-                          F.col("variable").alias("output")))
-    (satellite_absent_days(spark, base).join(F.broadcast(outputs_of), ["dataset", "version", "variable"])
-     .select("dataset", "version", F.col("output").alias("variable"), "day",
-             F.lit("missing").alias("state"))
-     .write.mode("overwrite").parquet(f"{run}/missing_days"))
-    cells = masked(spark, base).join(F.broadcast(ds), ["dataset", "version"], "left_semi")
+    rows = table(spark, base, "daily_grids").join(satellite_datasets(spark, base),
+                                                  ["dataset", "version"], "left_semi")
+    if grids is not None:
+        rows = cube.snap_cells(rows, grids)
+    near = normalize.in_some_scene(rows, scenes(spark, base), SATELLITE_CELL)
     outputs = (dataset_variables(spark, base).where(F.col("daily_source").isNotNull())
                .select("dataset", "version", F.col("daily_source").alias("variable"),
                        F.col("variable").alias("_output")))
-    named = (cells.join(F.broadcast(outputs), ["dataset", "version", "variable"])
+    named = (normalize.masked_cells(near, datasets(spark, base))
+             .join(outputs, ["dataset", "version", "variable"])
              .withColumn("variable", F.col("_output")).drop("_output"))
-    return normalize.clip_footprint(named, scenes(spark, base)).select(*SCENE_COLS)
+    return normalize.clip_footprint(named, scenes(spark, base), SATELLITE_CELL).select(*SCENE_COLS)
+
+
+def scene_daily_satellite(spark, base):
+    """Satellite daily fields per scene, checked on delivery.
+
+    The delivered table must match its schema.  Fields off their variable's
+    grid, and days that the source lacks, are listed in the job's state folder
+    as ``rejected_fields`` and ``missing_days``, anew in each run.
+    """
+    delivered = table(spark, base, "daily_grids")
+    require_columns(delivered, DAILY_GRID_COLUMNS)
+    state = state_dir(spark, "satellite", base)
+    grids = saved_grids(delivered.join(satellite_datasets(spark, base), ["dataset", "version"], "left_semi"))
+    (grids.where(~F.col("aligned")).select("dataset", "version", "variable", "day", "max_shift")
+     .write.mode("overwrite").parquet(f"{state}/rejected_fields"))
+    absent_days(grids).write.mode("overwrite").parquet(f"{state}/missing_days")
+    return satellite_fields(spark, base)
 
 
 REANALYSIS = ("reanal", "daily-agg")
@@ -193,31 +200,35 @@ def scene_daily_reanalysis(spark, base):
     daily_routes = (routes.where(F.col("route") == "daily")
                     .select("dataset", "version", F.col("source").alias("variable"),
                             F.col("variable").alias("_output")))
-    from_daily = (masked(spark, base, ds, ver)
-                  .join(F.broadcast(daily_routes), ["dataset", "version", "variable"])
+    from_daily = (masked_in_scenes(spark, base, ds, ver)
+                  .join(daily_routes, ["dataset", "version", "variable"])
                   .select("dataset", "version", F.col("_output").alias("variable"), "day",
                           "lat", wrap_lon(F.col("lon")).alias("lon"), "value"))
-    from_hourly = daily.daily_stats(hourly(spark, base), routes)
+    every = hourly(spark, base)
+    near = normalize.in_some_scene(every, scenes(spark, base))
+    from_hourly = daily.daily_stats(near, routes, every)
     cells = from_daily.unionByName(from_hourly)
     return normalize.crop_bbox(cells, scenes(spark, base)).select(*SCENE_COLS)
 
 
 def _scene_model_daily(spark, base, dataset, values):
     ds = _version_of(spark, base, dataset)
-    cells = values.withColumn("dataset", F.lit(dataset)).join(F.broadcast(ds), "dataset")
+    cells = values.withColumn("dataset", F.lit(dataset)).join(ds, "dataset")
     return normalize.crop_bbox(cells, scenes(spark, base)).select(*SCENE_COLS)
 
 
 def scene_daily_analysis(spark, base):
     """Operational analysis daily means per scene; shared wind files read once."""
     c = cycles(spark, base).where(F.col("dataset") == "opsan")
-    return _scene_model_daily(spark, base, "opsan", daily.analysis_daily_mean(c))
+    near = normalize.in_some_scene(c, scenes(spark, base))
+    return _scene_model_daily(spark, base, "opsan", daily.analysis_daily_mean(near))
 
 
 def scene_daily_hindcast(spark, base):
     """Hindcast daily means per scene over complete hour-ending days."""
     c = cycles(spark, base).where(F.col("dataset") == "hindcast")
-    return _scene_model_daily(spark, base, "hindcast", daily.forecast_daily_mean(c))
+    near = normalize.in_some_scene(c, scenes(spark, base))
+    return _scene_model_daily(spark, base, "hindcast", daily.forecast_daily_mean(near, c))
 
 
 # ---------------------------------------------------------------------------

@@ -1,6 +1,8 @@
 """Fetch-log reports: outcomes, run summaries, error previews and addresses."""
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from gridcube.operators import fetch
 from gridcube.sources.tables import table
 from gridcube.sources.workdir import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 
 def ingest_outcomes(spark, base):
     """Final fetch outcome of every granule requested for a scene."""
@@ -27,7 +31,7 @@ def source_urls(spark, base):
 def append_runs(summary: DataFrame, path: str) -> None:
     """Append run summaries to the runs table at ``path``."""
     (summary.withColumn("recorded_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(path))
+     .repartition(1).write.mode("append").parquet(path))
 
 
 def run_failed(summary: DataFrame) -> bool:
@@ -38,10 +42,14 @@ def run_failed(summary: DataFrame) -> bool:
 def run_summary(spark, base):
     """Per scene run: granules and days by outcome, timing and first errors.
 
-    The summary is appended to the runs table under the checkpoint folder.
+    The summary is appended to the runs table under the checkpoint folder, and
+    the log reports a failed run if any granule failed.
     """
     summary = fetch.run_summary(table(spark, base, "fetch_log"))
-    append_runs(summary, f"{checkpoint_root(spark)}/gridcube/runs")
+    path = f"{checkpoint_root(spark)}/gridcube/runs"
+    append_runs(summary, path)
+    if run_failed(summary):
+        log.error("run failed: some granules could not be fetched; see the column errors of %s", path)
     return summary
 
 

@@ -9,13 +9,14 @@ from gridcube.plans.common import dataset_variables, scenes
 from gridcube.plans.daily import DAILY_STATS_SQL, REANALYSIS
 from gridcube.sources import cube_store
 from gridcube.sources.tables import table
-from gridcube.sources.workdir import fresh_dir
+from gridcube.sources.workdir import state_dir
 from gridcube.streaming.hourly import (CUBE_SCHEMA, SCENE_CUBE_SCHEMA, hourly_stream,
                                        run_hourly_load)
 
 
-def _paths(spark, purpose, names):
-    root = fresh_dir(spark, purpose)
+def _paths(spark, purpose, base, names):
+    """The same folders in every run, so a restart reads only files it has not read yet."""
+    root = state_dir(spark, purpose, base)
     return {n: f"{root}/{n}" for n in names}
 
 
@@ -23,7 +24,7 @@ def stream_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily statistics of every hourly-routed output, loaded from the feed as a stream."""
     schema = table(spark, base, "hourly_fields").schema
     stream = hourly_stream(spark, base, "hourly_fields.parquet", schema)
-    paths = _paths(spark, "stream_daily", ["landed", "cube", "checkpoint"])
+    paths = _paths(spark, "stream_daily", base, ["landed", "cube", "checkpoint"])
     run_hourly_load(spark, stream, route_variables(dataset_variables(spark, base)), paths)
     return cube_store.read_cube(spark, paths["cube"], CUBE_SCHEMA)
 
@@ -35,7 +36,7 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     stream = hourly_stream(spark, base, "hourly_fields.parquet", schema)
     routes = route_variables(dataset_variables(spark, base)).where(
         (F.col("dataset") == ds) & (F.col("version") == ver))
-    paths = _paths(spark, "stream_ingest", ["landed", "cube", "checkpoint", "ledger"])
+    paths = _paths(spark, "stream_ingest", base, ["landed", "cube", "checkpoint", "ledger"])
     run_hourly_load(spark, stream, routes, paths, scenes(spark, base))
     return (cube_store.read_cube(spark, paths["cube"], SCENE_CUBE_SCHEMA)
             .select("scene", "variable", "day", "lat", "lon", "value"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridcube.functions import grid
 from gridcube.operators import cube, tiles
-from gridcube.plans.common import dataset_variables, masked, scenes
+from gridcube.plans.common import dataset_variables, masked, saved_grids, scenes
 from gridcube.plans.cube import SNAPPED_CTE
 from gridcube.sources.tables import table
 from gridcube.sources.workdir import fresh_dir
@@ -72,7 +72,7 @@ def snap_bbox(spark, base):
 
 def snapped_cells(spark, base) -> DataFrame:
     """Masked daily cells of aligned fields on their stored coordinates."""
-    return cube.snap_cells(masked(spark, base), table(spark, base, "daily_grids"))
+    return cube.snap_cells(masked(spark, base), saved_grids(table(spark, base, "daily_grids")))
 
 
 def cut_tiles(spark, base):
@@ -110,7 +110,7 @@ TILE_SCHEMA = ("tile_id string, units string, height int, width int, lats array<
 def write_tiles(spark, base):
     """Publish every non-empty tile and return the tiles read back."""
     out = fresh_dir(spark, "tiles")
-    rasters = tiles.tile_rasters(snapped_cells(spark, base), F.broadcast(tile_units(spark, base)))
+    rasters = tiles.tile_rasters(snapped_cells(spark, base), tile_units(spark, base))
     tiles.write_tiles(rasters, out)
     back = spark.read.schema(TILE_SCHEMA).parquet(out)
     return back.select("dataset", "version", "variable", "day", "tile_id", "units", "height",

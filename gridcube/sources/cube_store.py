@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SERIES = ("dataset", "version", "variable")
+SCENE_SERIES = ("dataset", "version", "scene", "variable")
 PERIOD_FORMAT = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
 
 
@@ -21,7 +22,7 @@ def _with_period(df: DataFrame, period: str) -> DataFrame:
     return df.withColumn("period", F.date_format("day", PERIOD_FORMAT[period]))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,7 +61,7 @@ def merge_into(spark: SparkSession, new: DataFrame, path: str, parts: list[str],
     ``new`` are carried over, so the result is the same in any order of writes.
     """
     merged = new
-    if _exists(spark, path):
+    if exists(spark, path):
         old = spark.read.schema(new.schema).parquet(path).select(*new.columns)
         touched = new.select(*parts).distinct()
         carried = (old.join(touched, parts, "left_semi")
@@ -81,18 +82,6 @@ def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str =
     by many tasks; rows are clustered by cell within each file to keep point
     reads cheap.
     """
-    field = list(series) + ["day"]
-    parts = list(series) + ["period"]
-    cols = new.columns
-    fresh = _with_period(new, period)
-    if _exists(spark, path):
-        old = _with_period(read_cube(spark, path, None).select(*cols), period)
-        touched = fresh.select(*parts).distinct()
-        carried = (old.join(touched, parts, "left_semi")
-                   .join(fresh.select(*field).distinct(), field, "left_anti"))
-        merged = carried.unionByName(fresh)
-    else:
-        merged = fresh
-    (_spread(merged, parts).sortWithinPartitions(*parts, "lat", "lon", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+    parts = [*series, "period"]
+    merge_into(spark, _with_period(new, period), path, parts, [*series, "day"],
+               [*parts, "lat", "lon", "day"])

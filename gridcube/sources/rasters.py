@@ -1,12 +1,13 @@
 """Delivered raster files turned into pixel rows.
 
 Files are read with Spark's ``binaryFile`` source, so each task handles the
-files of one split, and decoded inside ``mapInPandas``.  A decoder receives
+files of one split, and decoded inside ``mapInArrow``.  A decoder receives
 the file path and bytes and returns fields: ``dataset, version, variable,
 day, lats, lons, values, present, nodata``.  Containers are unwrapped first:
 gzip by its magic bytes, and zip when a member carries the decoder's suffix
-(an ``.npz`` is itself a zip, so it is only unwrapped when it holds one).  A
-file that cannot be read becomes one error row instead of failing the job.
+(an ``.npz`` is itself a zip, so it is only unwrapped when it holds one), every
+such member giving its fields.  A file that cannot be read whole becomes one
+error row instead of failing the job.
 """
 from __future__ import annotations
 
@@ -14,27 +15,33 @@ import gzip
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 PIXEL_SCHEMA = ("source_file string, dataset string, version string, variable string, day date, "
                 "lat double, lon double, value float, nodata double, error string")
+PIXELS = pa.schema([
+    ("source_file", pa.string()), ("dataset", pa.string()), ("version", pa.string()),
+    ("variable", pa.string()), ("day", pa.date32()), ("lat", pa.float64()), ("lon", pa.float64()),
+    ("value", pa.float32()), ("nodata", pa.float64()), ("error", pa.string())])
+BATCH_PIXELS = 100_000
 GZIP_MAGIC = b"\x1f\x8b"
 ZIP_MAGIC = b"PK"
 
 
-def unwrap(content: bytes, suffix: str) -> bytes:
-    """The payload of a possibly gzipped or zipped file."""
+def unwrap(content: bytes, suffix: str) -> list[bytes]:
+    """The rasters in a file that may be gzipped, zipped or plain; a zip can hold many."""
     if content[:2] == GZIP_MAGIC:
         content = gzip.decompress(content)
     if content[:2] == ZIP_MAGIC:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
             inner = sorted(n for n in z.namelist() if n.endswith(suffix))
             if inner:
-                content = z.read(inner[0])
-    return content
+                return [z.read(name) for name in inner]
+    return [content]
 
 
 def decode_npz(path: str, content: bytes) -> list[dict]:
@@ -54,22 +61,18 @@ def decode_npz(path: str, content: bytes) -> list[dict]:
         }]
 
 
-def _pixels(path: str, field: dict) -> pd.DataFrame:
+def _pixels(path: str, field: dict) -> Iterator[pa.RecordBatch]:
+    """The present pixels of a field in batches of bounded size."""
     yy, xx = np.nonzero(field["present"])
-    n = len(yy)
-    return pd.DataFrame({
-        "source_file": [path] * n, "dataset": field["dataset"], "version": field["version"],
-        "variable": field["variable"], "day": pd.to_datetime([field["day"]] * n).date,
-        "lat": field["lats"][yy], "lon": field["lons"][xx],
-        "value": field["values"][yy, xx], "nodata": field["nodata"], "error": None,
-    })
-
-
-def _error(path: str, exc: Exception) -> pd.DataFrame:
-    return pd.DataFrame({"source_file": [path], "dataset": [None], "version": [None],
-                         "variable": [None], "day": [None], "lat": [None], "lon": [None],
-                         "value": [None], "nodata": [None],
-                         "error": [f"{type(exc).__name__}: {exc}"]})
+    for at in range(0, len(yy), BATCH_PIXELS):
+        y, x = yy[at:at + BATCH_PIXELS], xx[at:at + BATCH_PIXELS]
+        same = {"source_file": path, "dataset": field["dataset"], "version": field["version"],
+                "variable": field["variable"], "day": date.fromisoformat(field["day"]),
+                "nodata": field["nodata"], "error": None}
+        own = {"lat": field["lats"][y], "lon": field["lons"][x], "value": field["values"][y, x]}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(own[c.name], c.type, from_pandas=True) if c.name in own
+             else pa.repeat(pa.scalar(same[c.name], c.type), len(y)) for c in PIXELS], schema=PIXELS)
 
 
 def scan_rasters(spark: SparkSession, path: str,
@@ -81,13 +84,17 @@ def scan_rasters(spark: SparkSession, path: str,
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path).select("path", "content")
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for p, content in zip(batch["path"], batch["content"]):
+            for path, content in zip(batch["path"], batch["content"]):
+                path = path.as_py()
                 try:
-                    for field in decoder(p, unwrap(bytes(content), suffix)):
-                        yield _pixels(p, field)
+                    fields = [f for raster in unwrap(content.as_py(), suffix) for f in decoder(path, raster)]
                 except Exception as exc:
-                    yield _error(p, exc)
+                    error = {"source_file": path, "error": f"{type(exc).__name__}: {exc}"}
+                    yield pa.RecordBatch.from_pylist([error], PIXELS)
+                    continue
+                for field in fields:
+                    yield from _pixels(path, field)
 
-    return files.mapInPandas(decode, PIXEL_SCHEMA)
+    return files.mapInArrow(decode, PIXEL_SCHEMA)

@@ -6,11 +6,12 @@ a local-mode session without that setting gets a fresh temporary folder.
 """
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,6 +41,23 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def state_dir(spark: SparkSession, purpose: str, base: str) -> str:
+    """The folder in which a job keeps what it did for the archive at ``base``.
+
+    It is the same in every run that names the same shared folder, so a job
+    goes on where the last run ended.
+    """
+    archive = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/gridcube/{purpose}/{archive}"
+
+
+def save(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back by all that follows."""
+    path = f"{fresh_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(spark: SparkSession, df):
     """``df`` computed once and saved in the shared checkpoint folder.
 

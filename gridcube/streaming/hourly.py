@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridcube.functions.days import day_label
 from gridcube.operators.daily import daily_stats
-from gridcube.operators.normalize import crop_bbox
+from gridcube.operators.normalize import crop_bbox, in_some_scene
 from gridcube.sources import cube_store
 
 RAW_COLUMNS = ["variable", "ts", "lat", "lon", "value", "ingested_at"]
@@ -47,13 +47,16 @@ def hourly_stream(spark: SparkSession, folder: str, glob: str | None, schema,
 
 
 def _touched_days(spark: SparkSession, batch: DataFrame, land_path: str):
-    """Landed rows of every calendar date needed to recompute the batch's labels."""
+    """Landed rows of every calendar date needed to recompute the batch's labels.
+
+    The dates, one for each day that the batch touches, go into the filter as
+    literals, so only their partitions are read.
+    """
     labels = batch.select("variable", F.explode(F.array(
         day_label(F.col("ts"), "calendar"), day_label(F.col("ts"), "hour_ending"))).alias("day")).distinct()
-    dates = labels.select("variable", F.explode(F.array(
-        F.col("day"), F.date_add("day", 1))).alias("ts_day")).distinct()
+    dates = labels.select(F.explode(F.array(F.col("day"), F.date_add("day", 1))).alias("d")).distinct()
     landed = spark.read.parquet(land_path)
-    return landed.join(F.broadcast(dates), ["variable", "ts_day"], "left_semi"), labels
+    return landed.where(F.col("ts_day").isin([r.d for r in dates.collect()])), labels
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, routes: DataFrame,
@@ -72,12 +75,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, routes:
         (rows.withColumn("ts_day", F.to_date("ts"))
          .write.mode("append").partitionBy("ts_day").parquet(paths["landed"]))
         landed, labels = _touched_days(spark, rows, paths["landed"])
-        days = daily_stats(landed.drop("ts_day"), routes)
+        near = landed if scenes is None else in_some_scene(landed, scenes)
+        days = daily_stats(near, routes, landed)
         touched = routes.select("dataset", "version", F.col("variable").alias("_out"),
                                 F.col("source").alias("variable")).join(labels, "variable")
-        fresh = (days.join(F.broadcast(touched.select("dataset", "version",
-                                                      F.col("_out").alias("variable"), "day")),
-                           ["dataset", "version", "variable", "day"], "left_semi"))
+        fresh = days.join(touched.select("dataset", "version", F.col("_out").alias("variable"), "day"),
+                          ["dataset", "version", "variable", "day"], "left_semi")
         if scenes is None:
             cube_store.upsert_fields(spark, fresh, paths["cube"])
             return

@@ -52,7 +52,7 @@ def test_field_from_another_grid_is_rejected(spark):
     fields = rain(spark, (JAN30, COAST, 1.0), (JAN30, PLAIN, 1.0), (JAN31, moved, 2.0), (JAN31, PLAIN, 2.0),
                   (FEB1, (38.0, -8.5), 3.0), (FEB1, (37.0, -7.25), 3.0))
     assert {r.day: r.aligned for r in cube.align_grid(fields).collect()} == {JAN30: True, JAN31: True, FEB1: False}
-    kept = {(r.day, r.lat) for r in cube.snap_cells(fields, fields).collect()}
+    kept = {(r.day, r.lat) for r in cube.snap_cells(fields, cube.field_grids(fields)).collect()}
     assert kept == {(JAN30, 41.5), (JAN30, 40.0), (JAN31, 41.5), (JAN31, 40.0)}
 
 

@@ -1,10 +1,11 @@
 """End-to-end runs: a second run over the updated state changes nothing."""
 import os
 import tempfile
+from datetime import date
 
 from pyspark.sql import functions as F
 
-from gridcube.operators import backlog, tiles
+from gridcube.operators import backlog, cube, tiles
 from gridcube.plans import common, jobs
 from gridcube.plans.tiles import snapped_cells
 from gridcube.sources import cube_store
@@ -42,22 +43,12 @@ def test_second_cube_run_changes_nothing(spark, data_root):
     dv, sc = common.dataset_variables(spark, base), common.scenes(spark, base)
     clamped = backlog.clamped_requests(_with_request(spark, base), common.datasets(spark, base),
                                        dv, sc)
-    fields = jobs.scene_fields(spark, base)
-    log = table(spark, base, "fetch_log")
-    cube = f"{work}/cube"
-    first = jobs.update_cubes(spark, clamped, dv, sc, table(spark, base, "cube_ledger"), log, fields,
-                              cube, f"{work}/ledger1", f"{work}/delta1")
-    assert first.where(F.col("state") == "written").count() > 0
-    cube1 = cube_store.read_cube(spark, cube, SCENE_CUBE).collect()
-    ledger1 = spark.read.parquet(f"{work}/ledger1")
-    second = jobs.update_cubes(spark, clamped, dv, sc, ledger1, log, fields,
-                               cube, f"{work}/ledger2", f"{work}/delta2")
-    # Only requests asking to overwrite are redone, and they rewrite the same data.
-    redo = clamped.where("overwrite").select("dataset", "version").distinct()
-    assert second.join(redo, ["dataset", "version"], "left_anti").count() == 0
-    cube2 = spark.createDataFrame(cube1, SCENE_CUBE)
-    assert _same(cube_store.read_cube(spark, cube, SCENE_CUBE), cube2)
-    assert _same(spark.read.parquet(f"{work}/ledger2"), ledger1)
+    run = [spark, clamped, dv, sc, table(spark, base, "cube_ledger"), table(spark, base, "fetch_log"),
+           jobs.scene_fields(spark, base), work]
+    assert jobs.update_cubes(*run).where(F.col("state") == "written").count() > 0
+    before = cube_store.read_cube(spark, f"{work}/cube", SCENE_CUBE).collect()
+    assert jobs.update_cubes(*run).count() == 0
+    assert _same(cube_store.read_cube(spark, f"{work}/cube", SCENE_CUBE), spark.createDataFrame(before, SCENE_CUBE))
 
 
 def test_second_tile_run_finds_nothing_pending(spark, data_root):
@@ -66,19 +57,31 @@ def test_second_tile_run_finds_nothing_pending(spark, data_root):
     dv, sc = common.dataset_variables(spark, base), common.scenes(spark, base)
     clamped = backlog.clamped_requests(_with_request(spark, base), common.datasets(spark, base),
                                        dv, sc)
-    units = dv.select("dataset", "version", "variable", "units")
-    inv = tiles.archive_inventory(table(spark, base, "tile_objects"))
-    markers = table(spark, base, "empty_markers")
-    cells = snapped_cells(spark, base)
-    first = jobs.update_tiles(spark, clamped, dv, sc, inv, markers, cells, units,
-                              f"{work}/tiles", f"{work}/markers")
-    outcomes = {r.outcome: r.n for r in first.groupBy("outcome").agg(F.count("*").alias("n")).collect()}
-    assert outcomes.get("published", 0) > 0 and outcomes.get("empty", 0) > 0
-    published = spark.read.parquet(f"{work}/tiles")
-    assert published.count() == first.where(F.col("outcome") == "published").count()
-    inv2 = inv.select(*jobs.TILE_KEY).unionByName(published.select(*jobs.TILE_KEY))
-    markers2 = markers.select(*jobs.TILE_KEY, "marked_at").unionByName(spark.read.parquet(f"{work}/markers"))
-    second = jobs.update_tiles(spark, clamped, dv, sc, inv2, markers2, cells, units,
-                               f"{work}/tiles", f"{work}/markers")
-    assert second.count() == 0
-    assert spark.read.parquet(f"{work}/tiles").count() == published.count()
+    run = [spark, clamped, dv, sc, tiles.archive_inventory(table(spark, base, "tile_objects")),
+           table(spark, base, "empty_markers"), snapped_cells(spark, base),
+           dv.select("dataset", "version", "variable", "units"), work]
+    first = {r.outcome: r["count"] for r in jobs.update_tiles(*run).groupBy("outcome").count().collect()}
+    assert first.get("published", 0) > 0 and first.get("empty", 0) > 0
+    assert spark.read.parquet(f"{work}/tiles").count() == first["published"]
+    assert jobs.update_tiles(*run).count() == 0
+    assert spark.read.parquet(f"{work}/tiles").count() == first["published"]
+
+
+def test_registered_jobs_go_on_where_they_ended(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for job in (jobs.build_cubes, jobs.build_tiles):
+        job(spark, base).count()
+        assert job(spark, base).count() == 0
+
+
+def test_field_on_another_grid_stays_out_of_the_cube(spark):
+    """Three days of an invented series: the second slightly shifted, the third on another grid."""
+    days = [date(2023, 5, d) for d in (1, 2, 3)]
+    series = ("gauges", "2023a", "valley", "rain")
+    lats = ([40.0, 41.0], [40.0, 41.0000001], [40.0, 41.5])
+    fields = spark.createDataFrame([(*series, day, lat, -8.0, 1.0) for day, at in zip(days, lats) for lat in at],
+                                   "dataset string, version string, scene string, variable string, day date, "
+                                   "lat double, lon double, value float")
+    grids = cube.field_grids(fields, jobs.SERIES)
+    kept = cube.snap_cells(fields, grids, jobs.SERIES).select("day", "lat").collect()
+    assert sorted(map(tuple, kept)) == [(day, lat) for day in days[:2] for lat in (40.0, 41.0)]
