@@ -1,7 +1,9 @@
-"""Point histories from a small invented cube."""
+"""Point histories: a small invented cube, and the archive's rainfall."""
+import os
 from datetime import date
 
 from gridcube.operators import cube
+from gridcube.plans import cube as plans
 
 DAY1, DAY2, DAY3 = (date(2023, 5, d) for d in (1, 2, 3))
 
@@ -18,3 +20,12 @@ def test_history_takes_the_nearest_cell_of_each_scene(spark):
     rows = cube.point_history(points, scenes, stored).orderBy("day").collect()
     assert [(r.point_id, r.day, r.lat, r.value) for r in rows] == [
         (1, DAY1, 41.0, 2.0), (1, DAY2, 41.0, None), (1, DAY3, 41.0, 5.0)]
+
+
+def test_history_agrees_with_the_series_of_the_delivered_grid(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    rain = "dataset = 'rainsat' and version = 'v2.0' and variable = 'rain'"
+    history = plans.cube_point_history(spark, base).where(rain).select("point_id", "day", "lat", "lon", "value")
+    both = history.alias("h").join(plans.point_series(spark, base).alias("s"), ["point_id", "day", "lat", "lon"])
+    rows = both.select("h.value", "s.value").collect()
+    assert rows and all(a == b for a, b in rows)
