@@ -158,3 +158,21 @@ def grid_resolution(axes: DataFrame, scenes: DataFrame) -> DataFrame:
             .agg(F.min_by(F.struct("scene", "_step"), "scene_id").alias("_s"))
             .select("dataset", "version", F.col("_s.scene").alias("scene"),
                     F.bround(F.col("_s._step"), 3).alias("resolution_deg")))
+
+
+def cube_findings(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """Days on which stored cubes and ledger disagree, per series.
+
+    ``lost``: recorded as written, but the cube has no row.  ``unrecorded``: the
+    cube has rows but the ledger no entry.  ``wrongly_missing``: the cube has
+    rows but the ledger says missing.  Each variable is compared from the first
+    to the last day that any scene's cube holds; one without rows is left out.
+    """
+    product, field = ["dataset", "version", "variable"], SERIES + ["day"]
+    held = stored.select(*field, F.lit(True).alias("_held")).distinct()
+    span = held.groupBy(*product).agg(F.min("day").alias("_a"), F.max("day").alias("_b"))
+    entries = merged.join(span, product).where(F.col("day").between(F.col("_a"), F.col("_b"))).select(*field, "state")
+    finding = (F.when(F.col("_held").isNull(), F.when(F.col("state") == "written", "lost"))
+               .when(F.col("state").isNull(), "unrecorded").when(F.col("state") == "missing", "wrongly_missing"))
+    return (entries.join(held, field, "full").select(*field, finding.alias("finding"))
+            .where(F.col("finding").isNotNull()))

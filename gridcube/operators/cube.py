@@ -161,20 +161,26 @@ def _nearest_series(located: DataFrame, cells: DataFrame, keys: list[str]) -> Da
     return days.join(values, cell + ["day"], "left")
 
 
-def point_series(points: DataFrame, snapped: DataFrame, grids: DataFrame) -> DataFrame:
-    """Daily series at the stored cell nearest each point.
+def point_values(points: DataFrame, snapped: DataFrame, grids: DataFrame) -> DataFrame:
+    """Daily values of every variable at its stored cell nearest each point.
 
     Each axis is matched on its own with no distance limit, so points far off
-    the grid get the edge cell.  One row per point and day of the cube's
-    range, null where the cube holds nothing.  ``snapped`` may hold a cell more
-    than once; its largest value counts.
+    the grid get the edge cell.  One row per variable, point and day of the
+    variable's range, null where the cube holds nothing.  ``snapped`` may hold
+    a cell more than once; its largest value counts.
     """
     located = (points.select("point_id", F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
                .crossJoin(variable_grids(grids))
                .select(*FIELD_KEY, "point_id", "_d0", "_d1",
                        nearest_on_axis(F.col("_lats"), F.col("_plat")).alias("lat"),
                        nearest_on_axis(F.col("_lons"), F.col("_plon")).alias("lon")))
-    return _nearest_series(located, snapped, FIELD_KEY).select("point_id", "day", "lat", "lon", "value")
+    return _nearest_series(located, snapped, FIELD_KEY).select(
+        *FIELD_KEY, "point_id", "day", "lat", "lon", "value")
+
+
+def point_series(points: DataFrame, snapped: DataFrame, grids: DataFrame) -> DataFrame:
+    """Daily series of one variable at each point; see :func:`point_values`."""
+    return point_values(points, snapped, grids).select("point_id", "day", "lat", "lon", "value")
 
 
 def point_history(points: DataFrame, scenes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -120,6 +120,32 @@ def daily_stats(hourly: DataFrame, routes: DataFrame,
                     "lat", "lon", value.alias("value")))
 
 
+def restated_stats(hourly: DataFrame, routes: DataFrame, datasets: DataFrame, as_of: str) -> DataFrame:
+    """Daily outputs as they stood at an instant beside those of today.
+
+    ``as_of`` is a UTC timestamp.  Only rows ingested by then make up the
+    earlier values, and they alone decide which days were complete.  Days that
+    the dataset's lag kept from publication are left out.  ``status`` is
+    ``added``, ``withdrawn``, ``revised`` (one value null, or a relative
+    difference above 1e-6) or ``same``.
+    """
+    instant = F.lit(as_of + "+00:00").cast("timestamp")
+    until = F.to_date(F.lit(as_of))
+    # the last hour of an hour-ending day is the next day's first
+    near = hourly.where(F.col("ts") < F.date_add(until, 2))
+    key = ["dataset", "version", "variable", "day", "lat", "lon"]
+    now = daily_stats(near, routes).withColumnRenamed("value", "value_now").withColumn("_now", F.lit(True))
+    then = (daily_stats(near.where(F.col("ingested_at") <= instant), routes)
+            .withColumnRenamed("value", "value_then").withColumn("_then", F.lit(True)))
+    a, b = F.col("value_then").cast("double"), F.col("value_now").cast("double")
+    apart = F.abs(a - b) > 1e-6 * F.greatest(F.abs(a), F.abs(b))
+    status = (F.when(F.col("_then").isNull(), "added").when(F.col("_now").isNull(), "withdrawn")
+              .when((a.isNull() != b.isNull()) | F.coalesce(apart, F.lit(False)), "revised").otherwise("same"))
+    return (then.join(now, key, "full").join(datasets.select("dataset", "version", "lag_days"), ["dataset", "version"])
+            .where(F.col("day") <= F.date_sub(until, F.col("lag_days")))
+            .select(*key, "value_then", "value_now", status.alias("status")))
+
+
 def analysis_daily_mean(cycles: DataFrame) -> DataFrame:
     """Calendar-day mean of the 6-hourly analyses per cell, with no completeness check.
 

@@ -61,6 +61,16 @@ def daily_stats(spark, base):
     return daily.daily_stats(hourly(spark, base), routes_of(dataset_variables(spark, base)))
 
 
+# Date of the published state that restate_daily recalculates.
+RESTATED_AS_OF = "2024-02-10 00:00:00"
+
+
+def restate_daily(spark, base):
+    """Reanalysis daily values as they stood on a past date, and what changed since."""
+    return daily.restated_stats(hourly(spark, base), routes_of(dataset_variables(spark, base)),
+                                datasets(spark, base), RESTATED_AS_OF)
+
+
 def analysis_step(spark, base):
     """The analysis step of each operational cycle."""
     return normalize.analysis_step(cycles(spark, base))
@@ -310,6 +320,21 @@ from lab semi join comp using (variable, w, day)
 group by dataset, version, output, statistic, variable, day, lat, lon
 """
 
+_STATS_THEN = DAILY_STATS_SQL.replace(
+    "from hourly_fields", f"from (select * from hourly_fields where ingested_at <= timestamptz '{RESTATED_AS_OF}+00') h")
+
+RESTATE_DAILY_SQL = f"""
+with t as (select *, true as there from ({_STATS_THEN})), n as (select *, true as there from ({DAILY_STATS_SQL}))
+select dataset, version, variable, day, lat, lon, t.value as value_then, n.value as value_now,
+  case when t.there is null then 'added' when n.there is null then 'withdrawn'
+       when (t.value is null) <> (n.value is null) then 'revised'
+       when abs(cast(t.value as double) - n.value) > 1e-6 * greatest(abs(t.value), abs(n.value)) then 'revised'
+       else 'same' end as status
+from t full join n using (dataset, version, variable, day, lat, lon)
+join (select distinct dataset, version, lag_days from datasets) d using (dataset, version)
+where day <= cast('{RESTATED_AS_OF[:10]}' as date) - lag_days
+"""
+
 ANALYSIS_STEP_SQL = """
 select variable, cycle_ts, lat, lon, max(value) as value from forecast_cycles
 where product = 'analysis' and step_h = 0 group by all
