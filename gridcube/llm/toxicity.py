@@ -14,8 +14,10 @@ from gridcube.llm.words import hash_spans, slices, spans, utf8
 
 #: The model is fitted to at most so many documents of each label, none longer than so many bytes.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2_000, 16_384
-#: Words are hashed to so many weights.
+#: Words and their stems are hashed to so many weights.
 WEIGHTS = 1 << 17
+#: Longer words also count as their first so many bytes, which inflected forms share.
+STEM = 5
 STEPS, RATE, SHRINK = 150, 1.0, 0.0003
 
 # Bytes that part words: everything in ASCII but letters. Other letters are made of higher bytes.
@@ -38,16 +40,18 @@ class Sentences(NamedTuple):
 
 
 def sentences(texts: pa.Array) -> Sentences:
-    """Hashed lower-case words and the sentences that hold them, each word once for a sentence.
+    """Hashed lower-case words and stems, and the sentences that hold them, each once for a sentence.
 
     Sentences without words are left out.
     """
     data, offsets = utf8(texts)
     starts, ends = spans(data, offsets, _NO_LETTER)
-    words = (hash_spans(_LOWER[data], starts, ends) % np.uint64(WEIGHTS)).astype(np.int64)
     stops = np.unique(np.concatenate([np.flatnonzero(_SENTENCE_END[data]) + 1, offsets]))
     sentence = np.searchsorted(stops, starts, side="right") - 1
-    pair = np.unique(sentence * WEIGHTS + words)
+    long = ends - starts > STEM
+    stems = hash_spans(_LOWER[data], starts[long], starts[long] + STEM)
+    words = np.concatenate([hash_spans(_LOWER[data], starts, ends), stems]) % np.uint64(WEIGHTS)
+    pair = np.unique(np.concatenate([sentence, sentence[long]]) * WEIGHTS + words.astype(np.int64))
     sentence, words = pair // WEIGHTS, pair % WEIGHTS
     full, owner = np.unique(sentence, return_inverse=True)
     return Sentences(words, owner, np.searchsorted(stops[full], offsets), stops[full], stops[np.minimum(full + 1, len(stops) - 1)])

@@ -197,6 +197,15 @@ def test_toxicity_finds_the_sentence(spark, none):
     assert toxicity.score_toxicity(none, weights).count() == 0
 
 
+def test_inflected_words_count_as_toxic():
+    # invented: the stem "vrask" marks toxic texts, with an ending that the model hasn't seen
+    texts = [f"Some words here. More vrask{end} there." if i % 2 else "Some words here. More trees there." for i, end in enumerate(["en", "ets", "ing", "um"] * 10)]
+    weights = toxicity.fit_weights(pa.array(texts), np.arange(40) % 2)
+    found = toxicity.sentences(pa.array(["Such vraskoni.", "Such trees."]))
+    logits = np.bincount(found.owner, weights[found.words]) + weights[-1]
+    assert logits[0] > 0 > logits[1]
+
+
 def test_urls(spark):
     urls = ["http://A.example.net/en/1?x", "https://b.net/de/", "http://example.com/de/1#a", "http://m.org/fr/", "http://xnet/", "no url", None, "http://b.net", "http://example.com/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
