@@ -9,47 +9,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcube.llm.graph import comparison_blocks, components, free_name, hub_links, save, small
+from gridcube.llm.graph import comparison_blocks, components, free_name, save, small
 from gridcube.llm.words import hash_spans, mix, slices, utf8
 
-#: Lines that differ by so many inserted, deleted or replaced characters count as equal.
-EDITS = 1
-#: Shorter lines are left alone: they repeat by chance, and their segments say little.
-LEAST_CHARACTERS = 40
+#: Shorter lines, and blank ones, are left alone: single words and brackets belong to their text.
+LEAST_CHARACTERS = 8
+#: Lines count as equal if one inserted, deleted or replaced character for each so many tells them apart,
+CHARACTERS_PER_EDIT = 40
+#: up to so many: the segments to look up grow with the cube of the edits.
+MOST_EDITS = 3
+#: About so many lines' segments are matched at once.
+SEGMENT_LINES = 100_000
 #: Most lines and characters on either side of one comparison task.
 BLOCK_LINES, BLOCK_CHARACTERS = 512, 2_000_000
 
 
-def within_edits(a: str, b: str, most: int = EDITS) -> bool:
-    """Whether at most so many edits turn a into b, by a bit-parallel automaton on a band of diagonals.
+def allowed_edits(length):
+    """By how many edits a line may differ from a longer one or one of its own length."""
+    return np.minimum(length // CHARACTERS_PER_EDIT, MOST_EDITS)
 
-    After k characters of b, bit d of the states for e edits tells whether the
-    first k + d - most characters of a can stand for them.
-    """
+
+def _common(a: str, b: str, i: int, j: int) -> int:
+    """How many characters a from i on and b from j on have in common."""
+    same, size = 0, min(len(a) - i, len(b) - j)
+    while same < size:
+        half = (same + size + 1) // 2
+        if a[i + same : i + half] == b[j + same : j + half]:
+            same = half
+        else:
+            size = half - 1
+    return same
+
+
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether at most so many edits turn a into b, by how far each diagonal gets with every edit more."""
     if a == b:
         return True
     if abs(len(a) - len(b)) > most:
         return False
-    states = [((1 << (e + 1)) - 1) << most for e in range(most + 1)]
-    full = (1 << (2 * most + 1)) - 1
-    padded = "\0" * most + a + "\0" * (2 * most + 1)
-    inside = ((1 << len(a)) - 1) << most
-    for k, letter in enumerate(b):
-        match = 0
-        for d in range(2 * most + 1):
-            if padded[k + d] == letter and inside >> (k + d) & 1:
-                match |= 1 << d
-        new, before = [], 0
-        for e in range(most + 1):
-            state = states[e] & match
-            if e:
-                state |= states[e - 1] | states[e - 1] >> 1 | before << 1
-            before = state & full
-            new.append(before)
-        states = new
-        if not states[most]:
-            return False
-    return bool(states[most] >> (len(a) - len(b) + most) & 1)
+    goal = len(b) - len(a)
+    reach = {0: _common(a, b, 0, 0)}
+    for _ in range(most):
+        new = {}
+        for d in range(min(reach) - 1, max(reach) + 2):
+            # places in a after an inserted, a replaced and a deleted character
+            i = max(reach.get(d - 1, -1), reach.get(d, -2) + 1, reach.get(d + 1, -2) + 1)
+            i = min(i, len(a), len(b) - d)
+            if i >= 0 and i + d >= 0:
+                new[d] = i + _common(a, b, i, i + d)
+        reach = new
+        if reach.get(goal) == len(a):
+            return True
+    return False
 
 
 @cache
@@ -62,7 +73,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _lines(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Code points of texts; first and last place of each long enough line, its row, number and hash."""
     data, offsets = utf8(texts)
     points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
@@ -75,7 +86,8 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     ends = np.minimum(np.append(starts[1:], len(points)), edges[rows + 1])
     ends -= (ends > starts) & (points[np.maximum(ends - 1, 0)] == 10) if len(points) else 0
     number = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    long = ends - starts >= LEAST_CHARACTERS
+    printed = np.concatenate([[0], np.cumsum(points > 32)])
+    long = (ends - starts >= least) & (printed[ends] > printed[starts])
     starts, ends, rows, number = (x[long] for x in (starts, ends, rows, number))
     return points, starts, ends, rows, number, hash_spans(data, lead[starts], lead[ends])
 
@@ -84,7 +96,7 @@ def _occurrences(batches):
     """A row for each long enough line: document, hash of its whole text, number of the line, hash, length."""
     for batch in slices(batches, "text"):
         data, offsets = utf8(batch.column(1))
-        _, starts, ends, rows, number, hashes = _lines(batch.column(1))
+        _, starts, ends, rows, number, hashes = _lines(batch.column(1), LEAST_CHARACTERS)
         some = np.flatnonzero(np.diff(offsets))
         whole = np.zeros(batch.num_rows, np.uint64)
         whole[some] = hash_spans(data, offsets[some], offsets[some + 1])
@@ -94,30 +106,56 @@ def _occurrences(batches):
         )
 
 
-def _segments(batches):
-    """Hashes under which lines within the allowed edits meet at least once.
+def _segments(parts: int):
+    """Hashes under which lines within the allowed edits meet at least once, with the lines' own.
 
-    A line of length n is cut into EDITS + 1 segments, of which one survives the
-    edits. Any line that may be the longer partner of one with length n looks up
-    its substrings of the same size, only where the segment can have moved to.
+    A line of length n is cut into one segment more than it is allowed edits, so
+    that one survives them. Any line that may be the longer partner of one with
+    length n looks up its substrings of the same size, only where the segment can
+    have moved to. Hashes are dealt out to parts, and packed, as they are many.
     """
-    for batch in slices(batches, "text"):
-        points, starts, ends, _, _, hashes = _lines(batch.column(1))
-        hashes, first = np.unique(hashes, return_index=True)
-        starts, length = starts[first], (ends - starts)[first]
-        up, down = _powers(1 << max(12, int(len(points)).bit_length()))
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((points.astype(np.uint64) + np.uint64(1)) * up[: len(points)])])
-        buckets = []
-        for shorter in range(EDITS + 1):
-            target = length - shorter
-            for segment in range(EDITS + 1):
-                at, size = target * segment // (EDITS + 1), target * (segment + 1) // (EDITS + 1) - target * segment // (EDITS + 1)
-                for moved in range(max(-segment, shorter - (EDITS - segment)), min(segment, shorter + EDITS - segment) + 1):
-                    begin = np.clip(starts + at + moved, starts, starts + length - size)
-                    part = (total[begin + size] - total[begin]) * down[begin]
-                    buckets.append(mix(mix(part + np.uint64(segment)) ^ target.astype(np.uint64)))
-        if buckets and len(hashes):
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(buckets).view(np.int64)), pa.array(np.tile(hashes, len(buckets)).view(np.int64))], ["bucket", "id"])
+
+    def cut(batches):
+        for batch in slices(batches, "text"):
+            points, starts, ends, _, _, hashes = _lines(batch.column(1), CHARACTERS_PER_EDIT)
+            hashes, first = np.unique(hashes, return_index=True)
+            if not len(hashes):
+                continue
+            starts, length = starts[first], (ends - starts)[first]
+            up, down = _powers(1 << max(12, int(len(points)).bit_length()))
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((points.astype(np.uint64) + np.uint64(1)) * up[: len(points)])])
+            buckets, ids = [], []
+            for edits in range(1, MOST_EDITS + 1):
+                for shorter in range(edits + 1):
+                    own = np.flatnonzero(allowed_edits(length - shorter) == edits)
+                    start, target = starts[own], length[own] - shorter
+                    for segment in range(edits + 1):
+                        at = target * segment // (edits + 1)
+                        size = target * (segment + 1) // (edits + 1) - at
+                        for moved in range(max(-segment, shorter - (edits - segment)), min(segment, shorter + edits - segment) + 1):
+                            begin = np.clip(start + at + moved, start, start + length[own] - size)
+                            part = (total[begin + size] - total[begin]) * down[begin]
+                            buckets.append(mix(mix(part + np.uint64(segment)) ^ target.astype(np.uint64)))
+                            ids.append(hashes[own])
+            pairs = np.stack([np.concatenate(buckets), np.concatenate(ids)], axis=1)
+            part = (pairs[:, 0] % np.uint64(parts)).astype(np.int64)
+            pairs, edges = pairs[np.argsort(part, kind="stable")], np.cumsum(np.bincount(part, minlength=parts))
+            packed = [x.tobytes() for x in np.split(pairs, edges[:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), pa.array(packed, pa.binary())], ["part", "pairs"])
+
+    return cut
+
+
+def _meetings(group: pa.Table) -> pa.Table:
+    """Links from each line to the smallest one that shares a hash with it."""
+    pairs = np.frombuffer(b"".join(group["pairs"].to_pylist()), np.uint64).reshape(-1, 2)
+    buckets, ids = pairs[:, 0], pairs[:, 1].astype(np.int64)
+    order = np.argsort(buckets)
+    buckets, ids = buckets[order], ids[order]
+    first = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]])[: len(buckets)])
+    hubs = np.repeat(np.minimum.reduceat(ids, first), np.diff(np.append(first, len(ids)))) if len(ids) else ids
+    links = np.unique(np.stack([ids, hubs], axis=1)[ids != hubs], axis=0)
+    return pa.table({"id": pa.array(links[:, 0]), "hub": pa.array(links[:, 1])})
 
 
 def _wanted_lines(batches):
@@ -127,9 +165,18 @@ def _wanted_lines(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lines, pa.string())], ["id", "doc", "line"])
 
 
+def _profile(line: str) -> np.ndarray:
+    """How often pairs of neighbouring characters occur, by hash; an edit changes the counts by 4 in all at most."""
+    points = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+    return np.bincount((points[1:] * np.uint32(31) + points[:-1]) % np.uint32(128), minlength=128)
+
+
 def _verified(group: pa.Table) -> pa.Table:
     """Links of one comparison task: each line with one that it equals but for the allowed edits."""
     rows = sorted(zip(*(group[c].to_pylist() for c in ("cluster", "id", "line")), strict=True), key=lambda r: (r[0], len(r[2]), r[1]))
+    profiles = np.array([_profile(line) for _, _, line in rows])
+    limits = allowed_edits(np.array([len(line) for _, _, line in rows]))
+    most = limits.tolist()
     left, right = [], []
     begin = 0
     root = list(range(len(rows)))
@@ -140,10 +187,11 @@ def _verified(group: pa.Table) -> pa.Table:
         return i
 
     for i, (cluster, own, line) in enumerate(rows):
-        while rows[begin][0] != cluster or len(line) - len(rows[begin][2]) > EDITS:
+        while rows[begin][0] != cluster or len(line) - len(rows[begin][2]) > most[begin]:
             begin += 1
-        for j in range(begin, i):
-            if find(i) != find(j) and within_edits(line, rows[j][2]):
+        apart = np.abs(profiles[begin:i] - profiles[i]).sum(axis=1)
+        for j in (begin + np.flatnonzero(apart <= 4 * limits[begin:i])).tolist():
+            if find(i) != find(j) and within_edits(line, rows[j][2], most[j]):
                 root[find(i)] = find(j)
                 left.append(own)
                 right.append(rows[j][1])
@@ -153,8 +201,8 @@ def _verified(group: pa.Table) -> pa.Table:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to remove from each document: doc and numbers, for columns doc and text."""
     lines = save(docs.where("doc is not null").mapInArrow(_occurrences, "doc long, whole long, number long, id long, weight long"), "lines")
-    buckets = save(docs.mapInArrow(_segments, "bucket long, id long"), "segments")
-    clusters = components(hub_links(buckets)).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    segments = docs.mapInArrow(_segments(1 + lines.count() // SEGMENT_LINES), "part long, pairs binary")
+    clusters = components(segments.groupBy("part").applyInArrow(_meetings, "id long, hub long")).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     at = lines.join(clusters, "id").groupBy("id", "cluster").agg(F.min(F.struct("doc", "number", "weight")).alias("at"))
     at = save(at.select("id", "cluster", "at.*"), "candidates")
     texts = docs.join(small(at.select("id", "doc", "number")), "doc").select("id", "doc", "number", "text").mapInArrow(_wanted_lines, "id long, doc long, line string")
@@ -172,8 +220,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Keep each line of at least LEAST_CHARACTERS characters in one text of all, and there once.
 
-    Lines are equal if EDITS characters at most differ, or if other lines link
-    them so. The line stays where it comes first: in the document with the
+    Lines are equal if they have the same characters. Longer ones also are if one
+    character in CHARACTERS_PER_EDIT differs, MOST_EDITS at most, or if other
+    lines link them so. The line stays where it comes first: in the document with the
     smallest id and in all exact copies of its text, which are left to the
     removal of duplicate documents. Shorter lines stay everywhere.
 

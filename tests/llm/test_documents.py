@@ -181,6 +181,35 @@ def test_language(spark, docs, none):
     assert language.identify_languages(none, labelled.limit(0)).count() == 0
     assert {r["lang_pred"] for r in language.identify_languages(docs, labelled.limit(0)).collect()} == {"und"}
 
+def test_short_lines_and_lines_with_more_edits_repeat(spark):
+    # made up for the test: letters replaced, deleted and inserted on purpose
+    long = words(100, 40)
+    near = "W" + long[1:70] + long[71:120] + "+" + long[120:]
+    far = "W" + long[1:70] + long[71:120] + "++" + long[120:]
+    middle = words(700, 18)
+    texts = ["All rights reserved.\n}\n" + long + "\n" + middle, "All rights reserved.\n}\nown line 1\n" + near, far, middle[1:-1] + "\n          \nx", "          "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert left[0] == texts[0] and left[1] == "}\nown line 1" and left[3] == "          \nx" and left[4] == texts[4]
+    assert left[2] == ""  # linked by the line between
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers(40, 170), st.lists(st.tuples(st.floats(0, 1), st.sampled_from(["", "!", "?!"])), max_size=3))
+def test_lines_within_the_allowed_edits_meet(length, changes):
+    line = words(0, 60)[:length]
+    other = line
+    for place, new in changes:
+        at = int(place * (len(other) - 1))
+        other = other[:at] + new + other[at + 1 :]
+    allowed = repeated_lines.allowed_edits(min(len(line), len(other)))
+    if line == other or edits(line, other) > allowed:
+        return
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([line, other])], ["doc", "text"])
+    rows = pa.Table.from_batches(repeated_lines._segments(1)([batch]))
+    assert repeated_lines._meetings(rows).num_rows == 1
+
+
 
 def test_toxicity_finds_the_sentence(spark, none):
     # invented words; "grok" marks the toxic sentences
