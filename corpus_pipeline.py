@@ -29,8 +29,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return near_duplicates.remove_near_duplicates(docs)
+    """One document of each group that shares four fifths of its word sequences."""
+    return near_duplicates.remove_near_duplicates(docs, percent=80)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -23,7 +23,7 @@ def tokenizer_file(name: str) -> str:
 
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate group of every document, and which one of each group to keep."""
-    return near_duplicates.near_duplicates(table(spark, base, "documents"))
+    return near_duplicates.near_duplicates(table(spark, base, "documents"), percent=85)
 
 
 def group_near_vectors(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,10 +13,10 @@ from gridcube.llm import words
 from gridcube.llm.graph import comparison_blocks, components, free_name, hub_links, local_components, save, small
 
 WORDS = 5
-#: Links have 100 * intersection >= PERCENT * union.
-PERCENT = 85
 #: Two documents at the threshold share none of the bands once in 4 million times.
-BANDS, ROWS = 48, 8
+MISSED = 1 / 4_000_000
+#: A band agrees for about so many of the pairs at the threshold.
+BAND_AGREES = 0.26
 #: Most documents and shingles on either side of one comparison task.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1_000_000
 
@@ -63,30 +65,37 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.concatenate([[0], np.cumsum(new)])[ends]
 
 
-def _signatures(batches):
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands of how many coordinates find pairs at a similarity, equally surely for each."""
+    rows = max(1, int(math.log(BAND_AGREES) / math.log(percent / 100))) if percent < 100 else 8
+    agree = (percent / 100) ** rows
+    return (math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1), rows
+
+
+def _signatures(batches, bands_wanted: int, rows: int):
     """Per document: number of shingles, two hashes of the whole set, and a hash for each band."""
-    seeds = words.keys(ROWS, 4)
-    places = words.keys(BANDS, 5)
+    seeds = words.keys(rows, 4)
+    places = words.keys(bands_wanted, 5)
     for batch in words.slices(batches, "text"):
         hashes, ends = shingle_sets(batch.column(1))
         n = np.diff(ends)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(hashes + np.uint64(7)))])
         other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(hashes + np.uint64(11)))])
-        coordinates = sketch(hashes, ends, BANDS * ROWS).reshape(len(n), BANDS, ROWS)
+        coordinates = sketch(hashes, ends, bands_wanted * rows).reshape(len(n), bands_wanted, rows)
         bands = words.mix((words.mix(coordinates) * seeds).sum(axis=2, dtype=np.uint64) + places)
-        bands = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1).view(np.int64)))
+        bands = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * bands_wanted, pa.int32()), pa.array(bands.reshape(-1).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(n), *(pa.array((x[ends[1:]] - x[ends[:-1]]).view(np.int64)) for x in (total, other)), bands],
             ["id", "n_shingles", "set_a", "set_b", "bands"],
         )
 
 
-def similar(a: np.ndarray, b: np.ndarray, intersection: np.ndarray) -> np.ndarray:
+def similar(a: np.ndarray, b: np.ndarray, intersection: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of a and b elements with this intersection are linked."""
-    return 100 * intersection >= PERCENT * (a + b - intersection)
+    return 100 * intersection >= percent * (a + b - intersection)
 
 
-def _set_links(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _set_links(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sets are linked, from exact intersections of all pairs."""
     n = len(offsets) - 1
     sizes = np.diff(offsets)
@@ -104,10 +113,10 @@ def _set_links(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             has = np.zeros((n, min(width, column[-1] + 1 - k * width)), np.float32)
             has[owner[a:b], column[a:b] - k * width] = 1
             common += has @ has.T
-    return similar(sizes[:, None], sizes[None, :], common)
+    return similar(sizes[:, None], sizes[None, :], common, percent)
 
 
-def _verified(group: pa.Table) -> pa.Table:
+def _verified(group: pa.Table, percent: int) -> pa.Table:
     """Links of one comparison task: each document with the smallest one it reaches there."""
     group = group.sort_by([("cluster", "ascending"), ("id", "ascending")]).combine_chunks()
     ids, cluster = group["id"].to_numpy(), group["cluster"].to_numpy()
@@ -116,15 +125,15 @@ def _verified(group: pa.Table) -> pa.Table:
     left, right = [], []
     for a, b in zip(starts, [*starts[1:], len(ids)], strict=True):
         part = texts.slice(a, b - a)
-        label = local_components(_set_links(*shingle_sets(part.chunk(0) if isinstance(part, pa.ChunkedArray) else part)))
+        label = local_components(_set_links(*shingle_sets(part.chunk(0) if isinstance(part, pa.ChunkedArray) else part), percent))
         hung = np.flatnonzero(label != np.arange(b - a))
         left.append(ids[a:b][hung])
         right.append(ids[a:b][label[hung]])
     return pa.table({"id": np.concatenate(left), "to": np.concatenate(right)})
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.85 or more.
+def near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of so many percent or more.
 
     Returns one row for each row of docs: doc_id, n_shingles (size of its set),
     component_id (smallest id that it reaches over links, its own included) and
@@ -140,7 +149,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     candidates met and a large group is spread over many tasks.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    signed = docs.mapInArrow(_signatures, "id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    shape = band_shape(percent)
+    signed = docs.mapInArrow(lambda batches: _signatures(batches, *shape), "id long, n_shingles long, set_a long, set_b long, bands array<long>")
     signed = save(signed, "sketches")
     equal = ["n_shingles", "set_a", "set_b"]
     first = save(signed.where("n_shingles > 0 and id is not null").groupBy(*equal).agg(F.min("id").alias("first")), "texts")
@@ -151,7 +161,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = save(blocks.select("task", "cluster", "id"), "blocks")
     links = (
         docs.join(small(blocks), "id").select("task", "cluster", "id", "text")
-        .groupBy("task").applyInArrow(_verified, "id long, to long")
+        .groupBy("task").applyInArrow(lambda group: _verified(group, percent), "id long, to long")
     )
     component = components(links).withColumnRenamed("node", "first")
     return (
@@ -164,12 +174,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def remove_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_near_duplicates(docs: DataFrame, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each near-duplicate group, with all its columns; see near_duplicates.
 
     The one with the smallest id stays. Of rows that share its id only one stays.
     """
-    groups = save(near_duplicates(docs, id_column, text_column).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("n")), "groups")
+    groups = save(near_duplicates(docs, percent, id_column, text_column).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("n")), "groups")
     own = free_name(docs, "_id")
     same = F.col(id_column).cast("long") == F.col(own)
 

@@ -51,23 +51,33 @@ def smallest_reachable(linked):
     return label
 
 
-def test_near_duplicates_equal_brute_force(docs, none):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(docs, none, percent):
     sets = [shingles(t) for t in TEXTS]
-    linked = [[bool(a and b) and 100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets]
-    rows = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs).collect()}
+    linked = [[bool(a and b) and 100 * len(a & b) >= percent * len(a | b) for b in sets] for a in sets]
+    rows = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, percent).collect()}
     assert [rows[i]["component_id"] for i in range(len(TEXTS))] == smallest_reachable(linked)
     assert [rows[i]["n_shingles"] for i in range(len(TEXTS))] == [len(s) for s in sets]
     assert all(r["kept"] == (r["component_id"] == i) for i, r in rows.items())
-    assert near_duplicates.near_duplicates(none).count() == 0
+    assert near_duplicates.near_duplicates(none, percent).count() == 0
 
 
 def test_one_row_of_each_group_stays(docs):
-    left = near_duplicates.remove_near_duplicates(docs.union(docs))
+    left = near_duplicates.remove_near_duplicates(docs.union(docs), 85)
     assert left.columns == docs.columns
     ids = sorted(r["doc_id"] for r in left.collect())
     assert len(ids) == len(set(ids)) and 0 in ids and not {1, 2, 3, 6} & set(ids)
 
 
+def test_limit_decides_which_documents_stay(spark):
+    # 160 of 196 shingles are shared: a similarity of 0.82
+    docs = spark.createDataFrame([(1, words(0, 182)), (2, words(0, 164) + " " + words(900, 18))], "doc_id long, text string")
+    assert [near_duplicates.remove_near_duplicates(docs, percent).count() for percent in (80, 85)] == [1, 2]
+    for percent in (80, 85):
+        bands, rows = near_duplicates.band_shape(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1 / 4_000_000
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     sets = [rng.integers(0, 2**63, n).astype(np.uint64) for n in (1, 3, 50, 1000)]
