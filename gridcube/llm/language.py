@@ -15,6 +15,8 @@ from gridcube.llm.words import slices
 #: At most so many documents of each language, none longer than so many bytes, fill its dictionary.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 150, 16_384
 DICTIONARY_BYTES = 1 << 17
+#: Longer texts are compressed in pieces of so many bytes at most, each within reach of the whole dictionary.
+PIECE_BYTES = 1 << 15
 #: The second best size must exceed the best by a part in so many, in whole bytes.
 MARGIN_PARTS = 200
 UNDETERMINED = "und"
@@ -79,7 +81,9 @@ class Judge:
         if not self.names or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         text = text.encode()
-        place, score, clear = choose([len(c.compress(text)) for c in self.compressors])
+        count = -(-len(text) // PIECE_BYTES)
+        pieces = [text[len(text) * k // count : len(text) * (k + 1) // count] for k in range(count)]
+        place, score, clear = choose([sum(len(c.compress(piece)) for piece in pieces) for c in self.compressors])
         return self.names[place], score, clear
 
 

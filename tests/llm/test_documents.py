@@ -210,6 +210,29 @@ def test_lines_within_the_allowed_edits_meet(length, changes):
     line = words(0, 60)[:length]
     other = line
     for place, new in changes:
+def test_language(spark, docs, none):
+    samples = {"en": "the house and the garden are near the old river ", "de": "das haus und der garten sind nahe bei dem alten fluss "}
+    rows = [(i, samples[k] * 3 + str(i), k) for k in samples for i in range(10)] + [(99, None, "en"), (98, "x", None)]
+    labelled = spark.createDataFrame(rows, "id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "THE GARDEN and the river!"), (2, "der garten und das haus"), (3, None), (4, "12 !!"), (5, "")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(asked, labelled).collect()} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+    assert sorted(r["doc_id"] for r in language.remove_unidentified(asked, labelled).collect()) == [1, 2]
+    assert language.identify_languages(none, labelled.limit(0)).count() == 0
+    assert {r["lang_pred"] for r in language.identify_languages(docs, labelled.limit(0)).collect()} == {"und"}
+
+
+def test_long_texts_are_judged_as_a_whole():
+    # made up for the test: random words, a tenth of the text in one language and the rest in another
+    rng = np.random.default_rng(5)
+    vocabulary = {k: ["".join(rng.choice(list(signs), 7)) for _ in range(3000)] for k, signs in (("one", "abcdefgh"), ("two", "hijklmno"))}
+
+    def prose(k, n):
+        return " ".join(rng.choice(vocabulary[k], n))
+
+    judge = language.Judge([(k, prose(k, 12_000).encode()) for k in vocabulary])
+    assert judge(prose("one", 40_000) + " " + prose("two", 360_000))[::2] == ("two", True)
+    assert judge(prose("one", 400_000))[::2] == ("one", True)
+
         at = int(place * (len(other) - 1))
         other = other[:at] + new + other[at + 1 :]
     allowed = repeated_lines.allowed_edits(min(len(line), len(other)))
