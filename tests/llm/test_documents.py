@@ -304,3 +304,12 @@ def test_licenses(spark):
     assert [found[i]["licenses"] for i in range(5)] == [["MIT"], [], [], [], ["GPL-3.0"]]
     one = found[0]["statements"][0]
     assert texts[0][one["start"] : one["end"]] == "Released under the MIT License"
+
+
+def test_neighbouring_licenses_are_told_apart():
+    wordings = licenses.known_wordings()
+    found = licenses.Scanner(wordings).scan(pa.array(["Before it. " + text + " Behind it." for _, text in wordings]))
+    for (name, text), statements in zip(wordings, found, strict=True):
+        assert name in {x["license"] for x in statements}, text[:100]
+        if len(text) < 400:
+            assert {x["license"] for x in statements} == {name}, text
