@@ -6,14 +6,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcube.llm.samples import sample_per_class
 from gridcube.llm.words import hash_spans, slices, spans, utf8
 
-#: The model is fitted to at most so many documents of each label, none longer than so many bytes.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2_000, 16_384
+#: The model is fitted to at most so many documents of each label, long ones included, and so many bytes of them in all.
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2_000, 12 << 20
 #: Words and their stems are hashed to so many weights.
 WEIGHTS = 1 << 17
 #: Longer words also count as their first so many bytes, which inflected forms share.
@@ -71,6 +71,16 @@ def _log_clean(logits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def _likeliest(logits: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each text's likeliest sentences, -1 without any, and its chance to be toxic.
+
+    A text is judged by this chance: that of any sentence at all being toxic
+    would rise with their number, however harmless each is.
+    """
+    worst = np.array([a + int(logits[a:b].argmax()) if b > a else -1 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], np.int64)
+    return worst, _chance(np.append(logits, -np.inf)[worst])
+
+
 def fit_weights(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Word weights and, last, the intercept of the sentence model.
 
@@ -101,21 +111,23 @@ def fit_weights(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights from a bounded sample of labels (columns id and toxic, 0 or 1) for docs (columns id and text)."""
     known = sample_per_class(labels.where(F.col("toxic").isin(0, 1)), "toxic", SAMPLE_DOCUMENTS, "id")
-    # at most SAMPLE_DOCUMENTS rows for each of two labels
+    # at most SAMPLE_DOCUMENTS rows for each of two labels; only a text larger than a whole sample can't be in one
     rows = docs.where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(known.select("id", "toxic")), "id")
+    so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("bytes", F.sum(F.octet_length("text")).over(so_far)).where(F.col("bytes") <= SAMPLE_BYTES)
     rows = rows.select("id", "text", F.col("toxic").cast("long").alias("toxic")).toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
     return fit_weights(pa.array(rows["text"].to_pylist(), pa.large_string()), rows["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """How likely each whole text holds a toxic sentence, and which sentence is the likeliest.
+    """How likely the likeliest sentence of each whole text is toxic, and which one that is.
 
     weights come from fit. Returns one row for each row of docs: doc_id, score (0 to 1), predicted (1 from a score of 0.5 on), and the
     likeliest sentence with its own score.
 
     A null text and one without words score 0 and have no sentence; the first of
     equally likely sentences is named. Without labelled rows of both kinds the
-    scores only tell the number of sentences. Other columns are ignored.
+    scores tell nothing. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -124,13 +136,12 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_i
             texts = batch.column(1)
             found = sentences(texts)
             logits = _sentence_logits(shared.value, found)
-            score = -np.expm1(_log_clean(logits, found.offsets))
+            worst, score = _likeliest(logits, found.offsets)
             data = utf8(texts)[0]
-            worst = [a + int(logits[a:b].argmax()) if b > a else -1 for a, b in zip(found.offsets[:-1].tolist(), found.offsets[1:].tolist(), strict=True)]
             named = [data[found.starts[k] : found.ends[k]].tobytes().decode().strip() if k >= 0 else None for k in worst]
             own = [float(_chance(logits[k])) if k >= 0 else None for k in worst]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.clip(score, 0, 1)), pa.array((score >= 0.5).astype(np.int32)), pa.array(named, pa.string()), pa.array(own, pa.float64())],
+                [batch.column(0), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array(named, pa.string()), pa.array(own, pa.float64())],
                 ["doc_id", "score", "predicted", "sentence", "sentence_score"],
             )
 
@@ -145,7 +156,7 @@ def remove_toxic(docs: DataFrame, weights: np.ndarray, text_column: str = "text"
     def clean(batches):
         for batch in slices(batches, text_column):
             found = sentences(batch.column(text_column))
-            score = -np.expm1(_log_clean(_sentence_logits(shared.value, found), found.offsets))
+            _, score = _likeliest(_sentence_logits(shared.value, found), found.offsets)
             yield batch.filter(pa.array(score < 0.5))
 
     return docs.mapInArrow(clean, docs.schema)

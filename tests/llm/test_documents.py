@@ -181,16 +181,6 @@ def test_repeated_lines(docs, none):
     assert repeated_lines.remove_repeated_lines(none).count() == 0
 
 
-def test_language(spark, docs, none):
-    samples = {"en": "the house and the garden are near the old river ", "de": "das haus und der garten sind nahe bei dem alten fluss "}
-    rows = [(i, samples[k] * 3 + str(i), k) for k in samples for i in range(10)] + [(99, None, "en"), (98, "x", None)]
-    labelled = spark.createDataFrame(rows, "id long, text string, lang string")
-    asked = spark.createDataFrame([(1, "THE GARDEN and the river!"), (2, "der garten und das haus"), (3, None), (4, "12 !!"), (5, "")], "doc_id long, text string")
-    assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(asked, labelled).collect()} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
-    assert sorted(r["doc_id"] for r in language.remove_unidentified(asked, labelled).collect()) == [1, 2]
-    assert language.identify_languages(none, labelled.limit(0)).count() == 0
-    assert {r["lang_pred"] for r in language.identify_languages(docs, labelled.limit(0)).collect()} == {"und"}
-
 def test_short_lines_and_lines_with_more_edits_repeat(spark):
     # made up for the test: letters replaced, deleted and inserted on purpose
     long = words(100, 40)
@@ -210,6 +200,16 @@ def test_lines_within_the_allowed_edits_meet(length, changes):
     line = words(0, 60)[:length]
     other = line
     for place, new in changes:
+        at = int(place * (len(other) - 1))
+        other = other[:at] + new + other[at + 1 :]
+    allowed = repeated_lines.allowed_edits(min(len(line), len(other)))
+    if line == other or edits(line, other) > allowed:
+        return
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([line, other])], ["doc", "text"])
+    rows = pa.Table.from_batches(repeated_lines._segments(1)([batch]))
+    assert repeated_lines._meetings(rows).num_rows == 1
+
+
 def test_language(spark, docs, none):
     samples = {"en": "the house and the garden are near the old river ", "de": "das haus und der garten sind nahe bei dem alten fluss "}
     rows = [(i, samples[k] * 3 + str(i), k) for k in samples for i in range(10)] + [(99, None, "en"), (98, "x", None)]
@@ -233,16 +233,6 @@ def test_long_texts_are_judged_as_a_whole():
     assert judge(prose("one", 40_000) + " " + prose("two", 360_000))[::2] == ("two", True)
     assert judge(prose("one", 400_000))[::2] == ("one", True)
 
-        at = int(place * (len(other) - 1))
-        other = other[:at] + new + other[at + 1 :]
-    allowed = repeated_lines.allowed_edits(min(len(line), len(other)))
-    if line == other or edits(line, other) > allowed:
-        return
-    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([line, other])], ["doc", "text"])
-    rows = pa.Table.from_batches(repeated_lines._segments(1)([batch]))
-    assert repeated_lines._meetings(rows).num_rows == 1
-
-
 
 def test_toxicity_finds_the_sentence(spark, none):
     # invented words; "grok" marks the toxic sentences
@@ -259,6 +249,20 @@ def test_toxicity_finds_the_sentence(spark, none):
     assert toxicity.score_toxicity(none, weights).count() == 0
 
 
+def test_long_clean_texts_stay_clean(spark):
+    # invented words; "grok" marks the toxic sentences
+    parts = ["The sun is warm. ", "We walk home. ", "A tree grows here. ", "Bread and milk. "]
+    rows = [(i, "".join(parts[(i + k) % 4] for k in range(6)) + ("They grok. " if i % 2 else ""), i % 2) for i in range(60)]
+    rows.append((60, "Violets bloom. " * 2000, 0))
+    weights = toxicity.fit(spark.createDataFrame([r[:2] for r in rows], "id long, text string"), spark.createDataFrame([(r[0], r[2]) for r in rows], "id long, toxic int"))
+    word = toxicity.sentences(pa.array(["Bloom."])).words
+    assert (weights[word] != 0).any()  # learned from the long text
+    clean = "".join(parts) * 50_000
+    asked = spark.createDataFrame([(1, clean), (2, clean + "They grok. ")], "doc_id long, text string")
+    assert {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(asked, weights).collect()} == {1: 0, 2: 1}
+    assert [r["doc_id"] for r in toxicity.remove_toxic(asked, weights).collect()] == [1]
+
+
 def test_inflected_words_count_as_toxic():
     # invented: the stem "vrask" marks toxic texts, with an ending that the model hasn't seen
     texts = [f"Some words here. More vrask{end} there." if i % 2 else "Some words here. More trees there." for i, end in enumerate(["en", "ets", "ing", "um"] * 10)]
