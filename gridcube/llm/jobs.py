@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcube.llm import byte_pairs, language, licenses, near_duplicates, near_vectors, packing, quality, repeated_lines, toxicity, url_filter
+from gridcube.llm import alignment, byte_pairs, language, licenses, near_duplicates, near_vectors, packing, quality, repeated_lines, toxicity, url_filter
 from gridcube.llm.samples import held_out
 from gridcube.sources.tables import table
 
@@ -83,3 +83,9 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document; a fifth of them is held out to measure the model."""
     found = toxicity.score_toxicity(table(spark, base, "documents"), fit_toxicity(spark, base))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted", "sentence", "sentence_score")
+
+
+def align_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """How well the tokens of two vocabularies fit together in every document."""
+    aligned = alignment.align_tokens(table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return alignment.summarize_alignment(aligned)
