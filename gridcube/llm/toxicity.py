@@ -81,14 +81,27 @@ def _likeliest(logits: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return worst, _chance(np.append(logits, -np.inf)[worst])
 
 
-def fit_weights(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+def _all_sentences(texts: pa.Array | pa.ChunkedArray) -> Sentences:
+    """The sentences of all texts, found slice by slice and held in narrow types; their spans are left out."""
+    words, owner, offsets, begun = [], [], [np.zeros(1, np.int64)], 0
+    for batch in slices(pa.table({"text": texts}).to_batches(), "text"):
+        found = sentences(batch.column("text"))
+        words.append(found.words.astype(np.int32))
+        owner.append((found.owner + begun).astype(np.int32))
+        offsets.append(found.offsets[1:] + begun)
+        begun += len(found.starts)
+    nowhere = np.zeros(begun, np.int8)
+    return Sentences(*(np.concatenate([np.zeros(0, np.int32), *x]) for x in (words, owner)), np.concatenate(offsets), nowhere, nowhere)
+
+
+def fit_weights(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray) -> np.ndarray:
     """Word weights and, last, the intercept of the sentence model.
 
     A text is toxic if any of its sentences is (noisy-or), so the gradient of
     its label falls on the sentences that explain it. Both labels count alike,
     and weights shrink towards zero unless many texts support them.
     """
-    found = sentences(texts)
+    found = _all_sentences(texts)
     rows = np.repeat(np.arange(len(toxic)), np.diff(found.offsets))
     share = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
     weights, past = np.zeros(WEIGHTS + 1), np.full(WEIGHTS + 1, 1e-8)
@@ -116,7 +129,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("bytes", F.sum(F.octet_length("text")).over(so_far)).where(F.col("bytes") <= SAMPLE_BYTES)
     rows = rows.select("id", "text", F.col("toxic").cast("long").alias("toxic")).toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
-    return fit_weights(pa.array(rows["text"].to_pylist(), pa.large_string()), rows["toxic"].to_numpy())
+    weights = fit_weights(rows["text"], rows["toxic"].to_numpy())
+    del rows
+    pa.default_memory_pool().release_unused()  # the sample is large for a driver
+    return weights
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
