@@ -13,21 +13,14 @@ from sentencepiece import SentencePieceProcessor
 
 from gridcube.llm.byte_pairs import SLICE, Codec, load_ranks
 from gridcube.llm.graph import save, small
-from gridcube.llm.words import hash_spans, slices, utf8
+from gridcube.llm.words import slices, utf8
 
 #: The sign that stands for a space in pieces.
 SPACE_SIGN = "▁"
-#: Words whose pieces a worker remembers before it starts afresh, and the longest of them in bytes.
-CACHED_WORDS, CACHED_BYTES = 400_000, 64
 
 
 class PieceCodec:
-    """Encodes texts with a sentencepiece model that puts a space before a text.
-
-    No piece of such a model usually goes on after a space, so texts are cut
-    before their runs of spaces and each word is encoded once. Texts stay
-    whole if the model has a piece that does.
-    """
+    """Encodes texts with a sentencepiece model that puts a space before a text."""
 
     def __init__(self, model: bytes):
         self.__setstate__(model)
@@ -39,47 +32,40 @@ class PieceCodec:
         self.model = model
         self.processor = SentencePieceProcessor(model_proto=model)
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
-        self.tokens = [
+        tokens = [
             bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace(SPACE_SIGN, " ").encode()
             for i, piece in enumerate(pieces)
         ]
-        self.lengths = np.array([len(token) for token in self.tokens], np.int64)
-        self.by_word = not any(SPACE_SIGN in piece.lstrip(SPACE_SIGN) for piece in pieces)
-        self.known: dict[bytes, tuple[list[int], bool]] = {}
-
-    def _pieces(self, words: list[bytes]) -> list[tuple[list[int], bool]]:
-        """The ids of each word, and whether they spell it."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = [word for word in words if word not in self.known]
-        found = self.processor.encode([word[1:].decode() for word in new], num_threads=1)
-        fresh = {word: (ids, b"".join([self.tokens[i] for i in ids]) == word) for word, ids in zip(new, found, strict=True)}
-        out = [self.known.get(word) or fresh[word] for word in words]
-        self.known.update((word, ids) for word, ids in fresh.items() if len(word) <= CACHED_BYTES)
-        return out
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of UTF-8 texts that are empty or begin with a space, where each text's ids begin, and whether they spell it."""
-        begins = np.zeros(len(data) + 1, bool)
-        if self.by_word and len(data):
-            begins[:-1] = data == 32
-            begins[1:-1] &= data[:-1] != 32
-        begins[offsets[:-1]] = True
-        starts = np.flatnonzero(begins[:-1])
-        if not len(starts):
-            return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64), np.ones(len(offsets) - 1, bool)
-        ends = np.append(starts[1:], len(data))
-        _, first, same = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        self.lengths = np.array([len(token) for token in tokens], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.text = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of UTF-8 texts that are empty or begin with a space, and where each text's ids begin.
+
+        A text that its pieces don't spell has no ids.
+        """
         raw = data.tobytes()
-        found = self._pieces([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
-        sizes = np.array([len(ids) for ids, _ in found], np.int64)
-        begun = np.cumsum(sizes) - sizes
-        ids = np.fromiter(chain.from_iterable(ids for ids, _ in found), np.int64, int(sizes.sum()))
-        total = np.concatenate([[0], np.cumsum(sizes[same])])
-        at = np.arange(total[-1]) + np.repeat(begun[same] - total[:-1], sizes[same])
-        wrong = np.concatenate([[0], np.cumsum(~np.array([spelt for _, spelt in found])[same])])
-        texts = np.searchsorted(starts, offsets)
-        return ids[at], total[texts], wrong[texts[1:]] == wrong[texts[:-1]]
+        found = self.processor.encode([raw[a + 1 : b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], num_threads=1)
+        ends = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+        ids = np.fromiter(chain.from_iterable(found), np.int64, int(ends[-1]))
+        total = np.concatenate([[0], np.cumsum(self.lengths[ids])])
+        rows = np.flatnonzero(np.diff(total[ends]) == np.diff(offsets))
+        spelt = np.zeros(len(found), bool)
+        for row, a, b, start in zip(rows.tolist(), ends[rows].tolist(), ends[rows + 1].tolist(), offsets[rows].tolist(), strict=True):
+            text, _ = spell(self, ids[a:b])
+            spelt[row] = bool((text == data[start : start + len(text)]).all())
+        many = np.diff(ends)
+        return ids[np.repeat(spelt, many)], np.concatenate([[0], np.cumsum(many * spelt)])
+
+
+def spell(table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that a table (text, starts, lengths) holds for all keys, and where each begins and the last ends."""
+    lengths = table.lengths[keys]
+    total = np.concatenate([[0], np.cumsum(lengths)])
+    at = np.repeat(table.starts[keys] - total[:-1], lengths)
+    at += np.arange(total[-1])
+    return table.text[at], total
 
 
 def coalesce(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,20 +89,8 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
-ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>"
-
-
-def align_tokens(docs: DataFrame, vocabulary: str, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Tokens of a byte-level vocabulary (A) and of a sentencepiece model (B), in groups that cover the same bytes.
-
-    Both encode a space and the text. Returns one row for each row of docs:
-    doc_id, a_ids, b_ids, and for each group the number of its tokens, a_counts
-    and b_counts. Groups are as small as the tokens allow.
-
-    Null and empty texts have no tokens, nor have texts that the pieces of B don't
-    spell, as where they hold the sign that stands for a space. Strings of special
-    tokens are ordinary text. Rows that repeat an id stay apart. Other columns are ignored.
-    """
+def _prepare(docs: DataFrame, vocabulary: str, model: str, id_column: str, text_column: str):
+    """Ids and texts with a space before them, and the function that aligns their batches."""
     with open(model, "rb") as file:
         both = docs.sparkSession.sparkContext.broadcast((Codec(load_ranks(vocabulary)), PieceCodec(file.read())))
 
@@ -124,11 +98,10 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, id_column: str =
         a_codec, b_codec = both.value
         for batch in slices(batches, "text", SLICE):
             data, offsets = utf8(batch.column(1))
-            b_ids, b_ends, spelt = b_codec.encode(data, offsets)
+            b_ids, b_ends = b_codec.encode(data, offsets)
             a_ids, a_ends = a_codec.encode(data, offsets)
-            a_many, b_many = np.diff(a_ends), np.diff(b_ends)
-            a_ids, b_ids = a_ids[np.repeat(spelt, a_many)], b_ids[np.repeat(spelt, b_many)]
-            a_ends, b_ends = (np.concatenate([[0], np.cumsum(many * spelt)]) for many in (a_many, b_many))
+            spelt, many = np.diff(b_ends) > 0, np.diff(a_ends)
+            a_ids, a_ends = a_ids[np.repeat(spelt, many)], np.concatenate([[0], np.cumsum(many * spelt)])
             a_group, b_group = coalesce(a_codec.lengths[a_ids], b_codec.lengths[b_ids])
             groups = np.append(a_group, a_group[-1] + 1 if len(a_group) else 0)[a_ends]
             yield pa.RecordBatch.from_arrays(
@@ -141,7 +114,22 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, id_column: str =
 
     text = F.col(text_column).cast("string")
     text = F.when(text != "", F.concat(F.lit(" "), text))
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")).mapInArrow(align, ALIGNED)
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")), align
+
+
+def align_tokens(docs: DataFrame, vocabulary: str, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Tokens of a byte-level vocabulary (A) and of a sentencepiece model (B), in groups that cover the same bytes.
+
+    Both encode a space and the text. Returns one row for each row of docs:
+    doc_id, a_ids, b_ids, and for each group the number of its tokens, a_counts
+    and b_counts. Groups are as small as the tokens allow.
+
+    Null and empty texts have no tokens, nor have texts that the pieces of B don't
+    spell, as where they hold the sign that stands for a space. Strings of special
+    tokens are ordinary text. Rows that repeat an id stay apart. Other columns are ignored.
+    """
+    texts, align = _prepare(docs, vocabulary, model, id_column, text_column)
+    return texts.mapInArrow(align, "doc_id long, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>")
 
 
 class _Numbers:
@@ -159,9 +147,8 @@ class _Numbers:
             self.lengths = np.array([len(x) for x in written], np.int64)
             self.starts = np.cumsum(self.lengths) - self.lengths
         key = numbers * len(self.signs) + signs
-        total = np.concatenate([[0], np.cumsum(self.lengths[key])])
-        at = np.arange(total[-1]) + np.repeat(self.starts[key] - total[:-1], self.lengths[key])
-        return self.text[at].tobytes(), total
+        text, total = spell(self, key)
+        return text.tobytes(), total
 
 
 def _values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -201,18 +188,19 @@ def link_counts(links: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b")))
 
 
-def summarize_alignment(aligned: DataFrame) -> DataFrame:
-    """How well the tokens of each document fit together, measured by all documents; aligned comes from align_tokens.
+def summarize_alignment(docs: DataFrame, vocabulary: str, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """How well the tokens of each document fit together, measured by all documents; see align_tokens.
 
     A token of A and one of B are linked where they end together. Returns one
-    row for each row of aligned: doc_id, n_a, n_b, n_groups, n_links, n_best
+    row for each row of docs: doc_id, n_a, n_b, n_groups, n_links, n_best
     (links whose pair of ids is the most frequent one of its B id, ties
     included), count_sum (of how often each link's pair is linked in all
     documents) and groups_sha256, a digest of the groups written as
     a1,a2|b1;a3|b2,b3, empty without tokens.
     """
-    summaries = aligned.mapInArrow(
-        _summaries, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<struct<a: int, b: int, n: int>>"
+    texts, align = _prepare(docs, vocabulary, model, id_column, text_column)
+    summaries = texts.mapInArrow(
+        lambda batches: _summaries(align(batches)), "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<struct<a: int, b: int, n: int>>"
     )
     summaries = save(summaries, "alignments")
     counts = save(link_counts(summaries.select(F.inline("links"))), "link-counts")

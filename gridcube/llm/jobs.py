@@ -87,5 +87,4 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 def align_tokenizers(spark: SparkSession, base: str) -> DataFrame:
     """How well the tokens of two vocabularies fit together in every document."""
-    aligned = alignment.align_tokens(table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    return alignment.summarize_alignment(aligned)
+    return alignment.summarize_alignment(table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
