@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcube.sources.workdir import save
+
 SERIES = ("dataset", "version", "variable")
 SCENE_SERIES = ("dataset", "version", "scene", "variable")
 PERIOD_FORMAT = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
@@ -59,14 +61,17 @@ def merge_into(spark: SparkSession, new: DataFrame, path: str, parts: list[str],
     Partitions (by ``parts``) that receive no new row are left as they are.
     Within a touched partition, old rows whose ``keys`` do not occur in
     ``new`` are carried over, so the result is the same in any order of writes.
+    New rows are computed once, and merged rows saved before the old partitions
+    are replaced, so that a run that is lost in between can't take them along.
     """
     merged = new
-    if exists(spark, path):
+    if exists(spark, path) and not spark.read.schema(new.schema).parquet(path).isEmpty():
+        new = save(new, "new-rows")
         old = spark.read.schema(new.schema).parquet(path).select(*new.columns)
         touched = new.select(*parts).distinct()
         carried = (old.join(touched, parts, "left_semi")
                    .join(new.select(*keys).distinct(), keys, "left_anti"))
-        merged = carried.unionByName(new)
+        merged = save(carried.unionByName(new), "merged-rows")
     (_spread(merged, parts).sortWithinPartitions(*(sort or parts))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
