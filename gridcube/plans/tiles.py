@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcube.functions import grid
-from gridcube.operators import cube, tiles
+from gridcube.operators import cube, mosaic, tiles
 from gridcube.plans.common import dataset_variables, masked, saved_grids, scenes
 from gridcube.plans.cube import SNAPPED_CTE
 from gridcube.sources.tables import table
-from gridcube.sources.workdir import fresh_dir
+from gridcube.sources.workdir import fresh_dir, save
 
 
 def inventory(spark, base) -> DataFrame:
@@ -107,16 +107,26 @@ TILE_SCHEMA = ("tile_id string, units string, height int, width int, lats array<
                "variable string, day date")
 
 
-def write_tiles(spark, base):
-    """Publish every non-empty tile and return the tiles read back."""
+def published_tiles(spark, base, cells: DataFrame) -> DataFrame:
+    """Every non-empty tile of the cells, published and read back."""
     out = fresh_dir(spark, "tiles")
-    rasters = tiles.tile_rasters(snapped_cells(spark, base), tile_units(spark, base))
-    tiles.write_tiles(rasters, out)
+    tiles.write_tiles(tiles.tile_rasters(cells, tile_units(spark, base)), out)
     back = spark.read.schema(TILE_SCHEMA).parquet(out)
     return back.select("dataset", "version", "variable", "day", "tile_id", "units", "height",
                        "width", "lats", "lons", "pixels")
 
 
+def write_tiles(spark, base):
+    """Publish every non-empty tile and return the tiles read back."""
+    return published_tiles(spark, base, snapped_cells(spark, base))
+
+
+def tile_mosaic(spark, base):
+    """Scene rasters stitched from the published tiles, each checked against the cells it came from."""
+    cells = save(snapped_cells(spark, base), "cells")
+    return mosaic.tile_mosaics(published_tiles(spark, base, cells), scenes(spark, base), cells)
+
+
 _KEYS = """
 k as (select object_key, size_bytes, last_modified, string_split(object_key, '/') as p
       from tile_objects where ends_with(object_key, '.tif') and len(string_split(object_key, '/')) = 5),
@@ -255,3 +265,20 @@ select ax.dataset, ax.version, ax.variable, ax.day, ax.tile_id, u.units,
 from ax join px using (dataset, version, variable, day, tile_id)
 left join u using (dataset, version, variable)
 """
+
+TILE_MOSAIC_SQL = _TILED + """,
+ne as (select dataset, version, variable, day, tile_id from tiled group by all having count(value) > 0),
+c as (select s.scene, t.dataset, t.version, t.variable, t.day, t.lat, t.lon, t.value
+      from tiled t semi join ne using (dataset, version, variable, day, tile_id)
+      join scenes s on t.lat between s.south and s.north and t.lon between s.west and s.east),
+ax as (select scene, dataset, version, variable, day, list_sort(list(distinct lat), 'DESC') as lats,
+              list_sort(list(distinct lon)) as lons from c group by all),
+px as (select ax.scene, ax.dataset, ax.version, ax.variable, ax.day, list(c.value order by la.k, lo.k) as pixels
+       from ax, unnest(ax.lats) with ordinality as la(v, k), unnest(ax.lons) with ordinality as lo(v, k)
+       left join c on c.scene = ax.scene and c.dataset = ax.dataset and c.version = ax.version
+         and c.variable = ax.variable and c.day = ax.day and c.lat = la.v and c.lon = lo.v
+       group by all)
+select ax.scene, ax.dataset, ax.version, ax.variable, ax.day, cast(len(ax.lats) as integer) as height,
+       cast(len(ax.lons) as integer) as width, ax.lats, ax.lons, px.pixels, cast(0 as bigint) as n_diff
+from ax join px using (scene, dataset, version, variable, day)
+"""
