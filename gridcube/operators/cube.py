@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcube.functions.axes import nearest_place
 from gridcube.functions.days import days_between
-from gridcube.functions.joins import join_boxes
 from gridcube.operators.normalize import crop_bbox
 
 FIELD_KEY = ["dataset", "version", "variable"]
@@ -141,10 +141,8 @@ def dense_view(snapped: DataFrame, grids: DataFrame) -> DataFrame:
 
 
 def nearest_on_axis(axis_values, target):
-    """The axis value nearest ``target``; ties go to the larger value."""
-    best = F.array_min(F.transform(axis_values, lambda c: F.struct(
-        F.abs(c - target).alias("d"), (-c).alias("n"), c.alias("c"))))
-    return best["c"]
+    """The value of an ascending axis nearest ``target``; ties go to the larger value."""
+    return F.get(axis_values, nearest_place(axis_values, target))
 
 
 def _nearest_series(located: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -183,33 +181,6 @@ def point_series(points: DataFrame, snapped: DataFrame, grids: DataFrame) -> Dat
     return point_values(points, snapped, grids).select("point_id", "day", "lat", "lon", "value")
 
 
-def point_history(points: DataFrame, scenes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Daily history at each point, read from the written scene cubes.
-
-    A point is read from every scene whose box holds it, edges included, at the
-    nearest latitude and the nearest longitude of that scene's cube; points in
-    no scene give no rows.  One row per point, series and day from the first
-    to the last day that the cube holds.  Only cubes of scenes that hold a point
-    are read.
-    """
-    series = ["scene"] + FIELD_KEY
-    inside = (F.col("lat").between(F.col("south"), F.col("north"))
-              & F.col("lon").between(F.col("west"), F.col("east")))
-    placed = (join_boxes(points.select("point_id", "lat", "lon"), scenes, "lat", "lon", inside)
-              .select("point_id", "scene", F.col("lat").alias("_plat"), F.col("lon").alias("_plon")))
-    read = stored.join(placed.select("scene").distinct(), "scene", "left_semi")
-    span = read.groupBy(*series).agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
-    axes = (_axis_rows(read, series).groupBy(*series)
-            .agg(F.collect_list(F.when(F.col("axis") == "lat", F.col("coord"))).alias("_lats"),
-                 F.collect_list(F.when(F.col("axis") == "lon", F.col("coord"))).alias("_lons")))
-    located = (placed.join(axes.join(span, series), "scene")
-               .select(*series, "point_id", "_d0", "_d1",
-                       nearest_on_axis(F.col("_lats"), F.col("_plat")).alias("lat"),
-                       nearest_on_axis(F.col("_lons"), F.col("_plon")).alias("lon")))
-    return _nearest_series(located, read, series).select(
-        "point_id", *series, "day", "lat", "lon", "value")
-
-
 def area_series(cells: DataFrame, scenes: DataFrame) -> DataFrame:
     """Daily mean and maximum over each scene's cells (centre rule).
 

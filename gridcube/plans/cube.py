@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcube.functions.joins import join_boxes
-from gridcube.operators import config, cube, normalize
+from gridcube.operators import blocks, config, cube, normalize
 from gridcube.plans.common import (dataset_variables, datasets, masked, masked_in_scenes,
                                    saved_grids, scenes)
 from gridcube.plans.daily import MASKED_CELLS_SQL, satellite_fields
 from gridcube.sources import cube_store
 from gridcube.sources.tables import table
-from gridcube.sources.workdir import fresh_dir
+from gridcube.sources.workdir import fingerprint, fresh_dir, save, state_dir
 
 # The satellite rainfall cube that the standard point, area and slice reports read.
 RAIN = ("rainsat", "v2.0", "rain")
@@ -65,13 +65,25 @@ def point_series(spark, base):
     return cube.point_series(table(spark, base, "query_points"), snapped, grids)
 
 
+def satellite_blocks(spark, base) -> DataFrame:
+    """The satellite scene cubes as blocks, kept between runs and written anew only when their tables change."""
+    inputs = [table(spark, base, "daily_grids"), datasets(spark, base), dataset_variables(spark, base), scenes(spark, base)]
+    path = f"{state_dir(spark, 'scene_blocks', base)}/{fingerprint(*inputs)}"
+    if not cube_store.exists(spark, f"{path}-complete"):
+        cells = save(satellite_fields(spark, base, saved_grids(inputs[0])), "scene-fields")
+        blocks.write_blocks(blocks.cut_blocks(cells, datasets(spark, base)), path)
+        spark.range(1).write.mode("overwrite").parquet(f"{path}-complete")
+    return blocks.read_blocks(spark, path)
+
+
+def chunk_cubes(spark, base):
+    """The satellite scene cubes in blocks of a year by 128 by 128 cells."""
+    return satellite_blocks(spark, base)
+
+
 def cube_point_history(spark, base):
-    """Daily satellite history at each user point, read from the scene cubes written before."""
-    path = fresh_dir(spark, "scene_cubes") + "/cube"
-    grids = saved_grids(table(spark, base, "daily_grids"))
-    cube_store.upsert_fields(spark, satellite_fields(spark, base, grids), path, series=cube_store.SCENE_SERIES)
-    stored = cube_store.read_cube(spark, path, SCENE_CUBE_SCHEMA)
-    return cube.point_history(table(spark, base, "query_points"), scenes(spark, base), stored)
+    """Daily satellite history at each user point, read from the kept scene cubes."""
+    return blocks.point_history(table(spark, base, "query_points"), scenes(spark, base), satellite_blocks(spark, base))
 
 
 def area_series(spark, base):
@@ -258,3 +270,53 @@ where not exists (select 1 from old where old.dataset = dv.dataset and old.versi
                   and old.variable = dv.variable)
 group by dataset, version, variable
 """
+
+_SATELLITE_CUBE = f"""{SNAPPED_CTE},
+cells as (select s.scene, c.dataset, c.version, v.variable, c.day, c.lat, c.lon, c.value
+          from snapped c join datasets d on d.dataset = c.dataset and d.version = c.version and d.source = 'http_tiff'
+          join (select distinct dataset, version, variable, daily_source from dataset_variables) v
+            on v.dataset = c.dataset and v.version = c.version and v.daily_source = c.variable
+          join scenes s on s.north - (c.lat - 0.025) > 1e-9 and (c.lat + 0.025) - s.south > 1e-9
+            and s.east - (c.lon - 0.025) > 1e-9 and (c.lon + 0.025) - s.west > 1e-9),
+la as (select *, row_number() over (partition by scene, dataset, version, variable order by lat desc) - 1 as y
+       from (select distinct scene, dataset, version, variable, lat from cells)),
+lo as (select *, row_number() over (partition by scene, dataset, version, variable order by lon) - 1 as x
+       from (select distinct scene, dataset, version, variable, lon from cells))"""
+
+CHUNK_CUBES_SQL = f"""
+with {_SATELLITE_CUBE},
+b as (select c.*, cast(date_diff('day', d.start_date, c.day) // 365 as integer) as block_t,
+             cast(y // 128 as integer) as block_y, cast(x // 128 as integer) as block_x
+      from cells c join la using (scene, dataset, version, variable, lat) join lo using (scene, dataset, version, variable, lon)
+      join datasets d on d.dataset = c.dataset and d.version = c.version),
+k as (select scene, dataset, version, variable, block_t, block_y, block_x, min(day) as first_day, max(day) as last_day
+      from b group by all)
+select k.scene, k.dataset, k.version, k.variable, k.block_t, k.block_y, k.block_x, k.first_day,
+       cast(date_diff('day', k.first_day, k.last_day) + 1 as integer) as n_days,
+       list_sort(list(distinct la.lat), 'DESC') as lats, list_sort(list(distinct lo.lon)) as lons,
+       list(b.value order by t.day, la.lat desc, lo.lon) as values
+from k cross join lateral (select cast(g as date) as day from unnest(generate_series(k.first_day, k.last_day, interval 1 day)) as s(g)) t
+join la on la.scene = k.scene and la.dataset = k.dataset and la.version = k.version and la.variable = k.variable and la.y // 128 = k.block_y
+join lo on lo.scene = k.scene and lo.dataset = k.dataset and lo.version = k.version and lo.variable = k.variable and lo.x // 128 = k.block_x
+left join b on b.scene = k.scene and b.dataset = k.dataset and b.version = k.version and b.variable = k.variable
+  and b.day = t.day and b.lat = la.lat and b.lon = lo.lon
+group by all
+"""
+
+CUBE_POINT_HISTORY_SQL = f"""
+with {_SATELLITE_CUBE},
+p as (select q.point_id, q.lat as plat, q.lon as plon, s.scene from query_points q
+      join scenes s on q.lat between s.south and s.north and q.lon between s.west and s.east),
+near as (select a.point_id, a.scene, a.dataset, a.version, a.variable, a.lat, o.lon
+         from (select p.point_id, la.*, row_number() over (partition by p.point_id, la.scene, dataset, version, variable
+                 order by abs(lat - plat), lat desc) as n from p join la using (scene)) a
+         join (select p.point_id, lo.*, row_number() over (partition by p.point_id, lo.scene, dataset, version, variable
+                 order by abs(lon - plon), lon desc) as n from p join lo using (scene)) o
+           on a.n = 1 and o.n = 1 and a.point_id = o.point_id and a.scene = o.scene and a.dataset = o.dataset
+          and a.version = o.version and a.variable = o.variable),
+span as (select scene, dataset, version, variable, min(day) as a, max(day) as b from cells group by all)
+select n.point_id, n.scene, n.dataset, n.version, n.variable, cast(d.day as date) as day, n.lat, n.lon, c.value
+from near n join span using (scene, dataset, version, variable), unnest(generate_series(a, b, interval 1 day)) as d(day)
+left join cells c on c.scene = n.scene and c.dataset = n.dataset and c.version = n.version and c.variable = n.variable
+  and c.day = cast(d.day as date) and c.lat = n.lat and c.lon = n.lon
+"""

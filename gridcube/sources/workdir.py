@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,6 +52,17 @@ def state_dir(spark: SparkSession, purpose: str, base: str) -> str:
     return f"{checkpoint_root(spark)}/gridcube/{purpose}/{archive}"
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of all rows of the tables, whatever their order: the same as long as they hold the same."""
+    found = []
+    for rows in tables:
+        value = F.xxhash64(*rows.columns)
+        # halves of the hashes, so that sums stay exact for billions of rows
+        parts = [F.sum(F.shiftrightunsigned(value, 32)), F.sum(value.bitwiseAND(0xFFFFFFFF))]
+        found.append([str(v) for v in rows.agg(F.count(F.lit(1)), *parts).first()])
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
+
+
 def save(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back by all that follows."""
     path = f"{fresh_dir(df.sparkSession, purpose)}/rows"

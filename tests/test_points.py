@@ -2,7 +2,7 @@
 import os
 from datetime import date
 
-from gridcube.operators import cube
+from gridcube.operators import blocks
 from gridcube.plans import cube as plans
 
 DAY1, DAY2, DAY3 = (date(2023, 5, d) for d in (1, 2, 3))
@@ -17,7 +17,8 @@ def test_history_takes_the_nearest_cell_of_each_scene(spark):
                                    "scene string, west double, south double, east double, north double")
     # The first point lies half way between two latitudes, the second in no scene.
     points = spark.createDataFrame([(1, 40.5, -7.0), (2, 0.0, 0.0)], "point_id bigint, lat double, lon double")
-    rows = cube.point_history(points, scenes, stored).orderBy("day").collect()
+    starts = spark.createDataFrame([("gauges", "2023a", date(2022, 1, 1))], "dataset string, version string, start_date date")
+    rows = blocks.point_history(points, scenes, blocks.cut_blocks(stored, starts)).orderBy("day").collect()
     assert [(r.point_id, r.day, r.lat, r.value) for r in rows] == [
         (1, DAY1, 41.0, 2.0), (1, DAY2, 41.0, None), (1, DAY3, 41.0, 5.0)]
 
