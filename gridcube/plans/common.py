@@ -1,10 +1,13 @@
 """Configuration tables as the jobs read them, and shared report parameters."""
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcube.operators.cube import field_grids
+from gridcube.functions.days import on_days
+from gridcube.operators.cube import FIELD_KEY, field_grids
 from gridcube.operators.normalize import in_some_scene, masked_cells
 from gridcube.sources.tables import table
 from gridcube.sources.workdir import save
@@ -40,21 +43,31 @@ def daily_grids(spark: SparkSession, base: str, dataset: str | None = None,
     return df
 
 
-def masked(spark: SparkSession, base: str, dataset: str | None = None,
-           version: str | None = None, variable: str | None = None) -> DataFrame:
-    """Masked cells of the daily grids, optionally of one variable."""
-    return masked_cells(daily_grids(spark, base, dataset, version, variable),
-                        datasets(spark, base))
+def masked(spark: SparkSession, base: str, dataset: str | None = None, days: list[date] | None = None) -> DataFrame:
+    """Masked cells of the daily grids, optionally of one dataset or some days."""
+    rows = daily_grids(spark, base, dataset)
+    return masked_cells(rows if days is None else rows.where(on_days(F.col("day"), days)), datasets(spark, base))
 
 
 def masked_in_scenes(spark: SparkSession, base: str, dataset: str | None = None,
                      version: str | None = None, variable: str | None = None,
-                     cell_size: float = 0.0) -> DataFrame:
+                     cell_size: float = 0.0, days: list[date] | None = None) -> DataFrame:
     """Masked cells that some scene holds; the others are dropped before the grouping."""
-    near = in_some_scene(daily_grids(spark, base, dataset, version, variable), scenes(spark, base), cell_size)
+    rows = daily_grids(spark, base, dataset, version, variable)
+    rows = rows if days is None else rows.where(on_days(F.col("day"), days))
+    near = in_some_scene(rows, scenes(spark, base), cell_size)
     return masked_cells(near, datasets(spark, base))
 
 
-def saved_grids(daily: DataFrame) -> DataFrame:
-    """The grid check of delivered daily fields, made once and saved for all that use it."""
-    return save(field_grids(daily), "grids")
+def saved_grids(daily: DataFrame, days: list[date] | None = None) -> DataFrame:
+    """The grid check of delivered daily fields, made once and saved for all that use it.
+
+    With ``days`` only their fields are checked, against the first field of each variable.
+    """
+    if days is None:
+        return save(field_grids(daily), "grids")
+    first = save(daily.groupBy(*FIELD_KEY).agg(F.min("day").alias("day")), "first-days")
+    opened = [r["day"] for r in first.select("day").distinct().collect()]  # a few for each configured variable
+    known = field_grids(daily.where(on_days(F.col("day"), opened)).join(first, [*FIELD_KEY, "day"], "left_semi"))
+    return save(field_grids(daily.where(on_days(F.col("day"), days)),
+                            known=known.select(*FIELD_KEY, "stored_lats", "stored_lons")), "grids")

@@ -1,9 +1,12 @@
 """Daily values from the hourly and cycle feeds, and the per-scene daily jobs."""
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcube.functions.days import on_days
 from gridcube.functions.geo import wrap_lon
 from gridcube.operators import cube, daily, normalize
 from gridcube.operators.config import route_variables as routes_of
@@ -13,12 +16,16 @@ from gridcube.sources.tables import table
 from gridcube.sources.workdir import state_dir
 
 
-def hourly(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, "hourly_fields")
+def hourly(spark: SparkSession, base: str, days: list[date] | None = None) -> DataFrame:
+    """The hourly feed, or the hours that the values of some days are made of and a few more."""
+    feed = table(spark, base, "hourly_fields")
+    return feed if days is None else feed.where(on_days(F.col("ts"), days, after=1))
 
 
-def cycles(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, "forecast_cycles")
+def cycles(spark: SparkSession, base: str, days: list[date] | None = None) -> DataFrame:
+    """Model cycles, or those that the values of some days are made of and a few more."""
+    feed = table(spark, base, "forecast_cycles")
+    return feed if days is None else feed.where(on_days(F.col("cycle_ts"), days, before=1))
 
 
 def standardize_hourly(spark, base):
@@ -162,14 +169,17 @@ def satellite_datasets(spark, base) -> DataFrame:
     return datasets(spark, base).where(F.col("source") == "http_tiff").select("dataset", "version")
 
 
-def satellite_fields(spark, base, grids=None) -> DataFrame:
+def satellite_fields(spark, base, grids=None, days=None) -> DataFrame:
     """Satellite cells per scene: masked, clipped by footprint, named as outputs.
 
     With ``grids`` (a saved grid check) cells carry their stored coordinates
-    and rejected fields are left out, as in the written cubes.
+    and rejected fields are left out, as in the written cubes.  With ``days``
+    only their fields are read.
     """
     rows = table(spark, base, "daily_grids").join(satellite_datasets(spark, base),
                                                   ["dataset", "version"], "left_semi")
+    if days is not None:
+        rows = rows.where(on_days(F.col("day"), days))
     if grids is not None:
         rows = cube.snap_cells(rows, grids)
     near = normalize.in_some_scene(rows, scenes(spark, base), SATELLITE_CELL)
@@ -202,19 +212,19 @@ def scene_daily_satellite(spark, base):
 REANALYSIS = ("reanal", "daily-agg")
 
 
-def scene_daily_reanalysis(spark, base):
-    """Reanalysis daily outputs per scene, from the daily feed or aggregated hourly."""
+def scene_daily_reanalysis(spark, base, days=None):
+    """Reanalysis daily outputs per scene, from the daily feed or aggregated hourly; optionally of some days."""
     ds, ver = REANALYSIS
     routes = routes_of(dataset_variables(spark, base)).where(
         (F.col("dataset") == ds) & (F.col("version") == ver))
     daily_routes = (routes.where(F.col("route") == "daily")
                     .select("dataset", "version", F.col("source").alias("variable"),
                             F.col("variable").alias("_output")))
-    from_daily = (masked_in_scenes(spark, base, ds, ver)
+    from_daily = (masked_in_scenes(spark, base, ds, ver, days=days)
                   .join(daily_routes, ["dataset", "version", "variable"])
                   .select("dataset", "version", F.col("_output").alias("variable"), "day",
                           "lat", wrap_lon(F.col("lon")).alias("lon"), "value"))
-    every = hourly(spark, base)
+    every = hourly(spark, base, days)
     near = normalize.in_some_scene(every, scenes(spark, base))
     from_hourly = daily.daily_stats(near, routes, every)
     cells = from_daily.unionByName(from_hourly)
@@ -227,16 +237,16 @@ def _scene_model_daily(spark, base, dataset, values):
     return normalize.crop_bbox(cells, scenes(spark, base)).select(*SCENE_COLS)
 
 
-def scene_daily_analysis(spark, base):
+def scene_daily_analysis(spark, base, days=None):
     """Operational analysis daily means per scene; shared wind files read once."""
-    c = cycles(spark, base).where(F.col("dataset") == "opsan")
+    c = cycles(spark, base, days).where(F.col("dataset") == "opsan")
     near = normalize.in_some_scene(c, scenes(spark, base))
     return _scene_model_daily(spark, base, "opsan", daily.analysis_daily_mean(near))
 
 
-def scene_daily_hindcast(spark, base):
+def scene_daily_hindcast(spark, base, days=None):
     """Hindcast daily means per scene over complete hour-ending days."""
-    c = cycles(spark, base).where(F.col("dataset") == "hindcast")
+    c = cycles(spark, base, days).where(F.col("dataset") == "hindcast")
     near = normalize.in_some_scene(c, scenes(spark, base))
     return _scene_model_daily(spark, base, "hindcast", daily.forecast_daily_mean(near, c))
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +36,25 @@ TILE_KEY = ["dataset", "version", "variable", "day", "tile_id"]
 TILE = "dataset string, version string, variable string, day date, tile_id string"
 
 
-def scene_fields(spark: SparkSession, base: str) -> DataFrame:
-    """Every delivered daily field per scene, each dataset by its own recipe."""
-    grids = saved_grids(table(spark, base, "daily_grids"))
-    return (satellite_fields(spark, base, grids).unionByName(scene_daily_reanalysis(spark, base))
-            .unionByName(scene_daily_analysis(spark, base))
-            .unionByName(scene_daily_hindcast(spark, base)))
+def scene_fields(spark: SparkSession, base: str, owed: dict[str, list[date]]) -> DataFrame:
+    """The delivered daily fields of the owed days per scene, each dataset by its own recipe.
+
+    ``owed`` names days by dataset.  Feeds of datasets that owe nothing aren't
+    read, and the others only around the owed days.
+    """
+    models = {"reanal": scene_daily_reanalysis, "opsan": scene_daily_analysis, "hindcast": scene_daily_hindcast}
+    parts = [recipe(spark, base, owed[dataset]) for dataset, recipe in models.items() if dataset in owed]
+    satellite = sorted({day for dataset, days in owed.items() if dataset not in models for day in days})
+    if satellite or not parts:
+        grids = saved_grids(table(spark, base, "daily_grids"), satellite)
+        parts.append(satellite_fields(spark, base, grids, satellite))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def owed_days(pending: DataFrame) -> dict[str, list[date]]:
+    """The days that pending work asks for, by dataset; as few as the calendar has, however many series owe them."""
+    rows = pending.select("dataset", "day").distinct().groupBy("dataset").agg(F.sort_array(F.collect_list("day")).alias("days"))
+    return {r["dataset"]: r["days"] for r in rows.collect()}
 
 
 def recorded(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -64,9 +80,12 @@ def _record_finished(clamped: DataFrame, output: str, folder: str) -> None:
 
 def update_cubes(spark: SparkSession, clamped: DataFrame, dataset_variables_df: DataFrame,
                  scenes_df: DataFrame, ledger_entries: DataFrame, fetch_log: DataFrame,
-                 fields: DataFrame, folder: str) -> DataFrame:
+                 fields: Callable[[dict[str, list[date]]], DataFrame], folder: str) -> DataFrame:
     """One cube run over the state in ``folder``; returns the ledger entries it added.
 
+    What is pending is found first; ``fields`` then gives the delivered scene
+    cells for the owed days by dataset, and isn't called without any.
+
     Pending days that were delivered are checked against their cube's grid,
     fixed by its first field, and written on its coordinates.  Fields on
     another grid are listed in ``rejected`` and stay pending, as do the days of
@@ -82,7 +101,7 @@ def update_cubes(spark: SparkSession, clamped: DataFrame, dataset_variables_df:
                    .select(*key).distinct(), "pending")
     if pending.isEmpty():
         return spark.createDataFrame([], ENTRY)
-    delivered = save(fields.join(pending, key, "left_semi"), "delivered")
+    delivered = save(fields(owed_days(pending)).join(pending, key, "left_semi"), "delivered")
     axes = recorded(spark, f"{folder}/axes", AXES)
     grids = save(cube.field_grids(delivered, SERIES, axes), "grids")
     config.require_declared(grids, dataset_variables_df)
@@ -119,17 +138,19 @@ def build_cubes(spark: SparkSession, base: str) -> DataFrame:
                                        dataset_variables(spark, base), scenes(spark, base))
     return update_cubes(spark, clamped, dataset_variables(spark, base), scenes(spark, base),
                         table(spark, base, "cube_ledger"), table(spark, base, "fetch_log"),
-                        scene_fields(spark, base), state_dir(spark, "build_cubes", base))
+                        lambda owed: scene_fields(spark, base, owed), state_dir(spark, "build_cubes", base))
 
 
 def update_tiles(spark: SparkSession, clamped: DataFrame, dataset_variables_df: DataFrame,
-                 scenes_df: DataFrame, inventory: DataFrame, markers: DataFrame,
-                 cells: DataFrame, units: DataFrame, folder: str) -> DataFrame:
+                 scenes_df: DataFrame, inventory: DataFrame, markers: DataFrame, fetch_log: DataFrame,
+                 cells: Callable[[list[date]], DataFrame], units: DataFrame, folder: str) -> DataFrame:
     """One tile run over the state in ``folder``; returns the ``outcome`` of each tile tried.
 
     A pending tile whose field was delivered is either published or, holding
     no valid cell (or no cell at all), recorded as known empty.  Tiles of
-    fields not delivered stay pending.
+    fields not delivered stay pending; those whose granules could not be
+    fetched are logged as a failure.  ``cells`` gives the delivered cells of
+    the owed days, and isn't called without any.
     """
     run = uuid.uuid4().hex
     clamped = save(_without_finished(clamped, folder), "requests")
@@ -141,7 +162,9 @@ def update_tiles(spark: SparkSession, clamped: DataFrame, dataset_variables_df:
         return spark.createDataFrame([], TILE + ", outcome string")
     outputs = (dataset_variables_df.where(F.col("daily_source").isNotNull())
                .select("dataset", "version", F.col("daily_source").alias("_src"), "variable"))
-    named = (cells.withColumnRenamed("variable", "_src")
+    days = sorted({day for owed in owed_days(pending).values() for day in owed})
+    delivered = save(cells(days), "delivered")
+    named = (delivered.withColumnRenamed("variable", "_src")
              .join(outputs, ["dataset", "version", "_src"]).drop("_src"))
     tiled = tiles.with_tile(named).join(pending, TILE_KEY, "left_semi")
     rasters = save(tiles.tile_rasters(tiled.drop("tile_id", "tile_west", "tile_south"), units), "rasters")
@@ -153,6 +176,12 @@ def update_tiles(spark: SparkSession, clamped: DataFrame, dataset_variables_df:
     (published.unionByName(empty).withColumn("run", F.lit(run))
      .withColumn("marked_at", F.current_timestamp()).write.mode("append").parquet(f"{folder}/outcomes"))
     _record_finished(clamped, "tiles", folder)
+    field = ["dataset", "version", "variable", "day"]
+    n_failed = (fetch.deciding_attempts(fetch_log).where(F.col("outcome") == "error")
+                .select("dataset", "version", "variable", F.explode("dates").alias("day")).distinct()
+                .join(pending, field, "left_semi").join(fields, field, "left_anti").count())
+    if n_failed:
+        log.error("tile run %s failed in part: %d fields not fetched", run, n_failed)
     return (recorded(spark, f"{folder}/outcomes", TILE + ", outcome string, run string")
             .where(F.col("run") == run).drop("run"))
 
@@ -166,5 +195,6 @@ def build_tiles(spark: SparkSession, base: str) -> DataFrame:
              .dropDuplicates(["dataset", "version", "variable"]))
     return update_tiles(spark, clamped, dv, scenes(spark, base),
                         tiles.archive_inventory(table(spark, base, "tile_objects")),
-                        table(spark, base, "empty_markers"), snapped_cells(spark, base),
-                        units, state_dir(spark, "build_tiles", base))
+                        table(spark, base, "empty_markers"), table(spark, base, "fetch_log"),
+                        lambda days: snapped_cells(spark, base, days), units,
+                        state_dir(spark, "build_tiles", base))

@@ -70,9 +70,9 @@ def snap_bbox(spark, base):
                                              F.col("north")))
 
 
-def snapped_cells(spark, base) -> DataFrame:
-    """Masked daily cells of aligned fields on their stored coordinates."""
-    return cube.snap_cells(masked(spark, base), saved_grids(table(spark, base, "daily_grids")))
+def snapped_cells(spark, base, days=None) -> DataFrame:
+    """Masked daily cells of aligned fields on their stored coordinates, optionally of some days."""
+    return cube.snap_cells(masked(spark, base, days=days), saved_grids(table(spark, base, "daily_grids"), days))
 
 
 def cut_tiles(spark, base):

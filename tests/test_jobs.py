@@ -1,10 +1,11 @@
 """End-to-end runs: a second run over the updated state changes nothing."""
 import os
 import tempfile
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
+from gridcube.functions.days import MOST_SPANS, spans_of
 from gridcube.operators import backlog, cube, tiles
 from gridcube.plans import common, jobs
 from gridcube.plans.tiles import snapped_cells
@@ -44,7 +45,7 @@ def test_second_cube_run_changes_nothing(spark, data_root):
     clamped = backlog.clamped_requests(_with_request(spark, base), common.datasets(spark, base),
                                        dv, sc)
     run = [spark, clamped, dv, sc, table(spark, base, "cube_ledger"), table(spark, base, "fetch_log"),
-           jobs.scene_fields(spark, base), work]
+           lambda owed: jobs.scene_fields(spark, base, owed), work]
     assert jobs.update_cubes(*run).where(F.col("state") == "written").count() > 0
     before = cube_store.read_cube(spark, f"{work}/cube", SCENE_CUBE).collect()
     assert jobs.update_cubes(*run).count() == 0
@@ -58,7 +59,8 @@ def test_second_tile_run_finds_nothing_pending(spark, data_root):
     clamped = backlog.clamped_requests(_with_request(spark, base), common.datasets(spark, base),
                                        dv, sc)
     run = [spark, clamped, dv, sc, tiles.archive_inventory(table(spark, base, "tile_objects")),
-           table(spark, base, "empty_markers"), snapped_cells(spark, base),
+           table(spark, base, "empty_markers"), table(spark, base, "fetch_log"),
+           lambda days: snapped_cells(spark, base, days),
            dv.select("dataset", "version", "variable", "units"), work]
     first = {r.outcome: r["count"] for r in jobs.update_tiles(*run).groupBy("outcome").count().collect()}
     assert first.get("published", 0) > 0 and first.get("empty", 0) > 0
@@ -85,3 +87,21 @@ def test_field_on_another_grid_stays_out_of_the_cube(spark):
     grids = cube.field_grids(fields, jobs.SERIES)
     kept = cube.snap_cells(fields, grids, jobs.SERIES).select("day", "lat").collect()
     assert sorted(map(tuple, kept)) == [(day, lat) for day in days[:2] for lat in (40.0, 41.0)]
+
+
+def test_owed_days_give_the_same_values_as_the_whole_feed(spark, data_root):
+    """Two owed days apart from each other, the second one the first of a month."""
+    base = os.path.join(data_root, "sf0.001")
+    days = [date(2024, 1, 9), date(2024, 2, 1)]
+    owed = {name: days for name in ("reanal", "opsan", "hindcast", "rainsat")}
+    whole = {name: [date(2024, 1, 1) + timedelta(k) for k in range(60)] for name in owed}
+    few, every = (jobs.scene_fields(spark, base, o).where(F.col("day").isin(days)).where("dataset <> 'heatsat'") for o in (owed, whole))
+    few = few.cache()
+    assert few.select("dataset").distinct().count() == 4 and _same(few, every)
+
+
+def test_spans_of_days():
+    days = [date(2024, 1, 1) + timedelta(k) for k in (0, 1, 2, 5, 6, 9)]
+    assert spans_of(days) == [(days[0], days[2]), (days[3], days[4]), (days[5], days[5])]
+    alternate = spans_of([date(2024, 1, 1) + timedelta(2 * k) for k in range(400)])
+    assert len(alternate) == MOST_SPANS and (alternate[0][0], alternate[-1][1]) == (date(2024, 1, 1), date(2024, 1, 1) + timedelta(798))
