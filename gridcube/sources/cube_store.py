@@ -77,6 +77,24 @@ def merge_into(spark: SparkSession, new: DataFrame, path: str, parts: list[str],
      .partitionBy(*parts).parquet(path))
 
 
+def merge_newest(new: DataFrame, path: str, parts: list[str], keys: list[str], newest: list[str]) -> None:
+    """Merge rows into ``path`` so that of those sharing ``keys`` the one with the largest ``newest`` stays.
+
+    The result is the same in whatever order or portions rows arrive.  Only
+    partitions that receive a row are read and rewritten.
+    """
+    spark = new.sparkSession
+    rows = new
+    if exists(spark, path):
+        new = save(new, "new-rows")
+        old = spark.read.schema(new.schema).parquet(path).select(*new.columns)
+        rows = old.join(new.select(*parts).distinct(), parts, "left_semi").unionByName(new)
+    rest = [c for c in new.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*newest)).alias("_best")).select(*keys, "_best.*")
+    (_spread(save(best.select(*new.columns), "merged-rows"), parts).sortWithinPartitions(*parts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
 def upsert_fields(spark: SparkSession, new: DataFrame, path: str, period: str = "month",
                   series: tuple[str, ...] = SERIES) -> None:
     """Replace whole fields of the cube at ``path`` with the rows of ``new``.
