@@ -236,6 +236,21 @@ def write_tiles(rasters: DataFrame, path: str) -> None:
                TILE_KEY, ["dataset", "version", "variable", "day", "tile_id"])
 
 
+def stored_inventory(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per variable: stored tiles, the days they cover, and the scenes with a ledger entry.
+
+    Only names and days of the ``stored`` tiles are read, not their rasters.
+    """
+    key = ["dataset", "version", "variable"]
+    per_day = stored.groupBy(*key, "day").agg(F.count_distinct("tile_id").alias("_n"))
+    held = per_day.groupBy(*key).agg(F.sum("_n").alias("n_tiles"), F.count(F.lit(1)).alias("n_days"),
+                                     F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    scenes = ledger.groupBy(*key).agg(F.sort_array(F.collect_set("scene")).alias("scenes"))
+    return held.join(scenes, key, "full").select(
+        *key, F.coalesce("n_tiles", F.lit(0)).cast("bigint").alias("n_tiles"), F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"),
+        "first_day", "last_day", F.coalesce("scenes", F.array().cast("array<string>")).alias("scenes"))
+
+
 def merge_empty_tiles(markers: DataFrame, inventory: DataFrame) -> DataFrame:
     """Known-empty tiles after the latest attempts.
 

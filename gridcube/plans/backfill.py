@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcube.operators import audit, cube
+from gridcube.operators import audit, cube, tiles
 from gridcube.operators.ledger import SERIES
 from gridcube.plans.common import dataset_variables, saved_grids
 from gridcube.plans.cube import SCENE_CUBE_SCHEMA, SNAPPED_CTE
@@ -16,6 +16,7 @@ from gridcube.plans.daily import (SCENE_DAILY_ANALYSIS_SQL, SCENE_DAILY_HINDCAST
                                   scene_daily_analysis, scene_daily_hindcast, scene_daily_reanalysis)
 from gridcube.plans.jobs import ENTRY, recorded
 from gridcube.plans.ledger import MERGE_LEDGER_SQL, merged
+from gridcube.plans.tiles import published_tiles, snapped_cells
 from gridcube.sources import cube_store
 from gridcube.sources.tables import table
 from gridcube.sources.workdir import fresh_dir, save
@@ -72,10 +73,10 @@ def backfill_month(owed: DataFrame, fields: DataFrame, month: date, pass_no: int
         log.error("backfill of %s failed in part: %d fields on another grid", month, failed)
 
 
-def backfill_cubes(spark: SparkSession, base: str) -> DataFrame:
+def run_backfill(spark: SparkSession, base: str) -> str:
     """Backfill the satellite scene cubes month by month, twice; the second pass retries what failed.
 
-    Returns the reports of all runs.
+    Returns the folder with the cube, its ledger and the reports of all runs.
     """
     folder = fresh_dir(spark, "backfill")
     delivered = table(spark, base, "daily_grids").join(satellite_datasets(spark, base), ["dataset", "version"], "left_semi")
@@ -85,10 +86,23 @@ def backfill_cubes(spark: SparkSession, base: str) -> DataFrame:
                .select("dataset", "version", F.col("daily_source").alias("_source"), "variable"))
     owed = save(owed_days(fields, grids, outputs), "owed")
     months = sorted(r["month"] for r in owed.select("month").distinct().collect())
-    for pass_no in (1, 2):
-        for month in months:
-            backfill_month(owed, fields, month, pass_no, folder)
-    return recorded(spark, f"{folder}/reports", REPORT)
+    for month in months:
+        backfill_month(owed, fields, month, 1, folder)
+    failed = {r["month"] for r in recorded(spark, f"{folder}/reports", REPORT).where("n_failed > 0").select("month").distinct().collect()}
+    for month in sorted(failed):
+        backfill_month(owed, fields, month, 2, folder)
+    return folder
+
+
+def backfill_cubes(spark: SparkSession, base: str) -> DataFrame:
+    """Backfill the satellite scene cubes in monthly runs; returns the reports of all runs."""
+    return recorded(spark, f"{run_backfill(spark, base)}/reports", REPORT)
+
+
+def stored_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """What the archive holds once tiles are published and cubes backfilled: tiles per variable, scenes with a ledger."""
+    ledger = recorded(spark, f"{run_backfill(spark, base)}/ledger", ENTRY)
+    return tiles.stored_inventory(published_tiles(spark, base, snapped_cells(spark, base)), ledger)
 
 
 def audit_cubes(spark: SparkSession, base: str) -> DataFrame:
@@ -118,7 +132,7 @@ select * from (
   from l full join c using (dataset, version, scene, variable, day)) where finding is not null
 """
 
-BACKFILL_CUBES_SQL = f"""
+_OWED = f"""
 with {SNAPPED_CTE},
 v as (select distinct dataset, version, variable, daily_source from dataset_variables where daily_source is not null),
 sat as (select distinct dataset, version from datasets where source = 'http_tiff'),
@@ -134,9 +148,22 @@ owed as (select h.scene, h.dataset, h.version, h.variable, daily_source, cast(d.
            unnest(generate_series(a, b, interval 1 day)) as d(day)),
 o as (select owed.*, case when not coalesce(al.aligned, true) then 'failed' when held.day is null then 'missing' else 'written' end as state
       from owed left join held using (scene, dataset, version, variable, day)
-      left join al on al.dataset = owed.dataset and al.version = owed.version and al.variable = owed.daily_source and al.day = owed.day)
+      left join al on al.dataset = owed.dataset and al.version = owed.version and al.variable = owed.daily_source and al.day = owed.day)"""
+
+BACKFILL_CUBES_SQL = _OWED + """
 select cast(p.n as integer) as pass_no, cast(date_trunc('month', day) as date) as month, scene, dataset, version, variable,
        count(*) as n_pending, count(*) filter (where state = 'written') as n_written,
        count(*) filter (where state = 'missing') as n_missing, count(*) filter (where state = 'failed') as n_failed
 from o, (values (1), (2)) as p(n) where p.n = 1 or state = 'failed' group by all
 """
+
+STORED_INVENTORY_SQL = _OWED + """,
+t as (select dataset, version, variable, day, cast(floor(lat / 10) as integer) as ty, cast(floor(lon / 10) as integer) as tx
+      from snapped group by all having count(value) > 0),
+tc as (select dataset, version, variable, count(*) as n_tiles, count(distinct day) as n_days, min(day) as first_day, max(day) as last_day
+       from t group by all),
+lc as (select dataset, version, variable, list_sort(list(distinct scene)) as scenes from o where state <> 'failed' group by all)
+select dataset, version, variable, coalesce(n_tiles, 0) as n_tiles, coalesce(n_days, 0) as n_days, first_day, last_day,
+       coalesce(scenes, []) as scenes
+from tc full join lc using (dataset, version, variable)
+"""
