@@ -21,6 +21,10 @@ def first_from(axis: Column, target: Column) -> Column:
 
 def nearest_place(axis: Column, target: Column) -> Column:
     """The place of the value of an ascending axis nearest to ``target``; ties go to the larger value."""
-    at = first_from(axis, target)
-    above, below = F.get(axis, at), F.get(axis, at - 1)
-    return F.when(above.isNull() | (F.abs(below - target) < F.abs(above - target)), at - 1).otherwise(at)
+
+    def pick(at):
+        above, below = F.get(axis, at), F.get(axis, at - 1)
+        return F.when(above.isNull() | (F.abs(below - target) < F.abs(above - target)), at - 1).otherwise(at)
+
+    # an array of one holds the search's result, which is used several times
+    return F.get(F.transform(F.array(first_from(axis, target)), pick), F.lit(0))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridcube.functions.axes import nearest_place
 from gridcube.functions.days import days_between
 from gridcube.functions.joins import join_boxes
-from gridcube.operators.tiles import dense_lattice
+from gridcube.functions.lattice import dense_lattice
 
 BLOCK_DAYS, BLOCK_CELLS = 365, 128
 SERIES = ["scene", "dataset", "version", "variable"]

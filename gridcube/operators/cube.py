@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcube.functions.axes import nearest_place
+from gridcube.functions.axes import first_from, nearest_place
 from gridcube.functions.days import days_between
+from gridcube.functions.lattice import dense_lattice
 from gridcube.operators.normalize import crop_bbox
 
 FIELD_KEY = ["dataset", "version", "variable"]
@@ -126,18 +127,21 @@ def dense_view(snapped: DataFrame, grids: DataFrame) -> DataFrame:
     """Every stored cell for every day of each variable's delivered range.
 
     Days run from the first to the last delivered day; a day or cell never
-    delivered, or a rejected field, reads back as null.  Grid rows (one per
-    day and latitude) are spread across partitions before their cells are
-    generated, then joined to the cube on (variable, day, lat, lon).
+    delivered, or a rejected field, reads back as null.  Cells are gathered
+    into one array for each day and latitude, laid out along the stored
+    longitudes; only delivered cells are shuffled, never the empty lattice.
     """
+    row = FIELD_KEY + ["day", "lat"]
+    given = snapped.groupBy(*row).agg(F.array_sort(F.collect_list(F.struct("lon", "value"))).alias("_cells"))
     days = variable_grids(grids).select(*FIELD_KEY, "_lats", "_lons",
                                         F.explode(days_between(F.col("_d0"), F.col("_d1"))).alias("day"))
-    rows = (days.select(*FIELD_KEY, "day", F.explode("_lats").alias("lat"), "_lons")
-            .repartition(*FIELD_KEY, "day", "lat"))
-    lattice = rows.select(*FIELD_KEY, "day", "lat", F.explode("_lons").alias("lon"))
-    keys = FIELD_KEY + ["day", "lat", "lon"]
-    return (lattice.join(snapped.select(*keys, "value"), keys, "left")
-            .select(*keys, "value"))
+    rows = days.select(*FIELD_KEY, "day", F.explode("_lats").alias("lat"), "_lons").join(given, row, "left")
+    # a row that lacks no cell is in order already; others are searched for their places
+    placed = F.transform("_cells", lambda c: F.struct(first_from(F.col("_lons"), c["lon"]).alias("k"), c["value"].alias("value")))
+    values = (F.when(F.size("_cells") == F.size("_lons"), F.col("_cells.value"))
+              .when(F.size("_cells") > 0, dense_lattice(placed, F.size("_lons")))
+              .otherwise(F.array_repeat(F.lit(None).cast("float"), F.size("_lons"))))
+    return rows.select(*row, F.inline(F.arrays_zip(F.col("_lons").alias("lon"), values.alias("value"))))
 
 
 def nearest_on_axis(axis_values, target):

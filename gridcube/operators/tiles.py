@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcube.functions.grid import TILE_SIZE, tile_at
+from gridcube.functions.lattice import dense_lattice
 from gridcube.operators.backlog import normalized_markers
 from gridcube.sources.cube_store import merge_into
 
@@ -120,24 +121,6 @@ def lattice_cells(snapped: DataFrame, size: int = TILE_SIZE, cell_size: float =
                 Window.partitionBy(*TILE_KEY))))
 
 
-def dense_lattice(cells_sorted, n_points):
-    """Dense array of ``n_points`` (a number or column) values from cells sorted by lattice index ``k``.
-
-    Each cell is preceded by as many nulls as the gap since the previous cell,
-    and nulls fill the lattice after the last one: linear in the lattice size.
-    """
-    null = F.lit(None).cast("float")
-
-    def piece(x, t):
-        prev_k = F.coalesce(F.get(cells_sorted, t - 1)["k"], F.lit(-1))
-        return F.concat(F.array_repeat(null, (x["k"] - prev_k - 1).cast("int")), F.array(x["value"]))
-
-    head = F.flatten(F.transform(cells_sorted, piece))
-    last_k = F.coalesce(F.get(cells_sorted, F.size(cells_sorted) - 1)["k"], F.lit(-1))
-    n_points = F.lit(n_points) if isinstance(n_points, int) else n_points
-    return F.concat(head, F.array_repeat(null, (n_points - 1 - last_k).cast("int")))
-
-
 def pad_tiles(snapped: DataFrame, size: int = TILE_SIZE, cell_size: float = 0.05) -> DataFrame:
     """Non-empty tiles filled to their full cell lattice, null where nothing was delivered.
 
@@ -169,35 +152,28 @@ def overviews(snapped: DataFrame, factors=(2, 4, 8), size: int = TILE_SIZE,
     """Coarser zoom levels of each non-empty tile by block means that ignore no data.
 
     Row ``y = n - 1 - i`` counts from the north edge, column ``x = j`` from
-    the west.  No-data cells add nothing to a mean, so block sums and counts
-    come from the delivered cells alone, each level from the one below; every
-    block of the lattice is then listed per tile and joined to its sums.
+    the west.  Each cell adds to its block of every level in a single grouping,
+    where its tile lives; the blocks of a level are then laid out on its own
+    lattice, so that none is shuffled or joined.
     """
     n = int(round(size / cell_size))
-    cells = lattice_cells(snapped, size, cell_size).where("_valid")
-    level = (cells.where("_placed").groupBy(*TILE_KEY, (F.lit(n - 1) - F.col("i")).alias("by"),
-                           F.col("j").alias("bx"))
-             .agg(F.max("value").cast("double").alias("_v"))
-             .select(*TILE_KEY, "by", "bx", F.coalesce("_v", F.lit(0.0)).alias("_s"),
-                     F.col("_v").isNotNull().cast("long").alias("_c")))
-    prev = 1
-    sums = None
-    for f in sorted(factors):
-        step = f // prev
-        level = (level.groupBy(*TILE_KEY, F.floor(F.col("by") / step).cast("int").alias("by"),
-                               F.floor(F.col("bx") / step).cast("int").alias("bx"))
-                 .agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
-        tagged = level.withColumn("factor", F.lit(f))
-        sums = tagged if sums is None else sums.unionByName(tagged)
-        prev = f
-    tiles_ = cells.select(*TILE_KEY).distinct()
-    last = (F.lit(n) / F.col("factor")).cast("int") - 1
-    blocks = (tiles_.withColumn("factor", F.explode(F.array(*[F.lit(f) for f in sorted(factors)])))
-              .withColumn("by", F.explode(F.sequence(F.lit(0), last)))
-              .withColumn("bx", F.explode(F.sequence(F.lit(0), last))))
-    out = blocks.join(sums, TILE_KEY + ["factor", "by", "bx"], "left")
-    value = F.when(F.col("_c") > 0, F.col("_s") / F.col("_c")).cast("float")
-    return out.select(*TILE_KEY, "factor", "by", "bx", value.alias("value"))
+    cells = (lattice_cells(snapped, size, cell_size).where("_valid")
+             .groupBy(*TILE_KEY, "i", "j", "_placed").agg(F.max("value").cast("double").alias("value")))
+
+    def block(factor):
+        return F.struct(F.lit(factor).alias("factor"), F.floor((n - 1 - F.col("i")) / factor).cast("int").alias("by"),
+                        F.floor(F.col("j") / factor).cast("int").alias("bx"))
+
+    means = (cells.select(*TILE_KEY, "_placed", "value", F.explode(F.array(*map(block, factors))).alias("_b"))
+             .groupBy(*TILE_KEY, "_placed", "_b").agg(F.avg("value").cast("float").alias("value"))
+             .select(*TILE_KEY, "_placed", "_b.*", "value"))
+    side = F.floor(F.lit(n) / F.col("factor")).cast("int")
+    # a cell off the lattice belongs to no block, but its tile is listed all the same
+    held = F.when(F.col("_placed"), F.struct((F.col("by") * side + F.col("bx")).alias("k"), "value"))
+    levels = means.groupBy(*TILE_KEY, "factor").agg(F.array_sort(F.collect_list(held)).alias("_c"))
+    blocks = levels.select(*TILE_KEY, "factor", F.posexplode(dense_lattice(F.col("_c"), side * side)).alias("_k", "value"))
+    return blocks.select(*TILE_KEY, "factor", F.floor(F.col("_k") / side).cast("int").alias("by"),
+                         (F.col("_k") % side).alias("bx"), "value")
 
 
 def tile_rasters(snapped: DataFrame, units: DataFrame, size: int = TILE_SIZE) -> DataFrame:
