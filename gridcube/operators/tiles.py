@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcube.functions.grid import TILE_SIZE, tile_at
+from gridcube.functions.days import days_between
+from gridcube.functions.grid import TILE_SIZE, parse_tile_id, tile_at
 from gridcube.functions.lattice import dense_lattice
 from gridcube.operators.backlog import normalized_markers
 from gridcube.sources.cube_store import merge_into
@@ -239,3 +240,32 @@ def merge_empty_tiles(markers: DataFrame, inventory: DataFrame) -> DataFrame:
     return (latest.join(published, TILE_KEY, "left")
             .where(F.col("_pub").isNull() | (F.col("_pub") <= F.col("marked_at")))
             .select(*TILE_KEY, "marked_at"))
+
+
+def audit_tiles(inventory: DataFrame, markers: DataFrame) -> DataFrame:
+    """Tiles of the published archive that contradict its empty markers, or are gone.
+
+    A tile is expected on every day from the variable's first to its last known
+    one, once it was ever published or marked.  ``stale``: published, but marked
+    empty at or after its upload.  ``broken``: published without a byte.
+    ``lost``: neither published nor marked; only such days are generated, from
+    the gaps between a tile's known days.  Markers with a malformed id are ignored.
+    """
+    product = ["dataset", "version", "variable"]
+    marked = (normalized_markers(markers).where(parse_tile_id(F.col("tile_id"))["valid"])
+              .select(*TILE_KEY, "marked_at", F.lit(None).cast("timestamp").alias("last_modified"), F.lit(None).cast("bigint").alias("size_bytes")))
+    listed = inventory.select(*TILE_KEY, F.lit(None).cast("timestamp").alias("marked_at"), "last_modified", F.col("size_bytes").cast("bigint"))
+    known = (listed.unionByName(marked).groupBy(*TILE_KEY)
+             .agg(F.max("marked_at").alias("marked_at"), F.max("last_modified").alias("last_modified"), F.max("size_bytes").alias("size_bytes")))
+    finding = F.when(F.col("marked_at") >= F.col("last_modified"), "stale").when(F.col("size_bytes") == 0, "broken")
+    wrong = known.select(*TILE_KEY, finding.alias("finding")).where(F.col("finding").isNotNull())
+
+    span = known.groupBy(*product).agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    tile = Window.partitionBy(*product, "tile_id").orderBy("day")
+    days = known.join(span, product).select(*TILE_KEY, "_first", "_last", F.lag("day").over(tile).alias("_before"), F.lead("day").over(tile).alias("_next"))
+    opening = F.when(F.col("_before").isNull(), days_between(F.col("_first"), F.date_sub("day", 1)))
+    after = days_between(F.date_add("day", 1), F.coalesce(F.date_sub("_next", 1), F.col("_last")))
+    nothing = F.array().cast("array<date>")
+    gaps = F.concat(F.coalesce(opening, nothing), F.coalesce(after, nothing))
+    lost = days.select(*product, F.explode(gaps).alias("day"), "tile_id", F.lit("lost").alias("finding"))
+    return wrong.unionByName(lost)

@@ -42,6 +42,11 @@ def merge_empty_tiles(spark, base):
     return tiles.merge_empty_tiles(table(spark, base, "empty_markers"), inventory(spark, base))
 
 
+def audit_tiles(spark, base):
+    """Stale, broken and lost tiles of the published archive, day by day."""
+    return tiles.audit_tiles(inventory(spark, base), table(spark, base, "empty_markers"))
+
+
 def parse_tile_id(spark, base):
     """Bounds of every distinct tile id in the empty-tile markers."""
     ids = table(spark, base, "empty_markers").select("tile_id").distinct()
@@ -282,3 +287,20 @@ select ax.scene, ax.dataset, ax.version, ax.variable, ax.day, cast(len(ax.lats)
        cast(len(ax.lons) as integer) as width, ax.lats, ax.lons, px.pixels, cast(0 as bigint) as n_diff
 from ax join px using (scene, dataset, version, variable, day)
 """
+
+AUDIT_TILES_SQL = f"""
+with inv as ({ARCHIVE_INVENTORY_SQL}),
+mk as (select dataset, version, variable, day, tile_id, max(marked_at) as marked_at
+       from (select * replace (regexp_replace(tile_id, '^\\s+|\\s+$', '', 'g') as tile_id) from empty_markers)
+       where regexp_full_match(tile_id, '[ns][0-9]{{2,3}}[ew][0-9]{{3}}') group by all),
+k as (select dataset, version, variable, day, tile_id from inv union select dataset, version, variable, day, tile_id from mk),
+span as (select dataset, version, variable, min(day) as a, max(day) as b from k group by all),
+want as (select t.*, cast(d.day as date) as day from (select distinct dataset, version, variable, tile_id from k) t
+         join span using (dataset, version, variable), unnest(generate_series(a, b, interval 1 day)) as d(day))
+select * from (
+  select w.dataset, w.version, w.variable, w.day, w.tile_id,
+         case when mk.marked_at >= inv.last_modified then 'stale' when inv.size_bytes = 0 then 'broken'
+              when inv.tile_id is null and mk.tile_id is null then 'lost' end as finding
+  from want w left join inv using (dataset, version, variable, day, tile_id)
+  left join mk using (dataset, version, variable, day, tile_id)) where finding is not null
+"""

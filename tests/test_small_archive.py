@@ -184,3 +184,14 @@ def test_cells_of_a_tile(spark):
     cut = tiles.cut_tiles(spark.createDataFrame(cells, "dataset string, version string, variable string, day date, lat double, lon double, value float"))
     assert rows(cut.select("tile_id", "n_cells", "n_valid")) == [("n00e000", 1, 0), ("n00e010", 2, 1), ("n10e010", 1, 0)]
     assert rows(tiles.find_empty_tiles(cut).select("tile_id")) == [("n00e000",), ("n10e010",)]
+
+
+def test_tiles_that_contradict_their_markers(spark):
+    noon = datetime(2023, 5, 9, 12)
+    tile = ("gauges", "a", "rain")
+    listed = [(*tile, may(1), "n00e000", 9, noon), (*tile, may(4), "n00e000", 0, noon), (*tile, may(2), "n10e000", 9, noon), (*tile, may(3), "n10e000", 0, noon)]
+    marked = [(*tile, may(2), "n00e000 \n", noon), (*tile, may(3), "n10e000", noon), (*tile, may(3), "n10e000", noon - timedelta(1)), (*tile, may(9), "n1e0", noon)]
+    key = "dataset string, version string, variable string, day date, tile_id string, "
+    found = tiles.audit_tiles(spark.createDataFrame(listed, key + "size_bytes bigint, last_modified timestamp"), spark.createDataFrame(marked, key + "marked_at timestamp"))
+    assert rows(found.select("tile_id", "day", "finding")) == [
+        ("n00e000", may(3), "lost"), ("n00e000", may(4), "broken"), ("n10e000", may(1), "lost"), ("n10e000", may(3), "stale"), ("n10e000", may(4), "lost")]
