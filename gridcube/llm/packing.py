@@ -3,80 +3,22 @@
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcube.llm.bin_completion import TRIES, plan_sequences
 from gridcube.llm.byte_pairs import SLICE, Codec, load_ranks
 from gridcube.llm.graph import save
 from gridcube.llm.words import slices, utf8
 
 SEQUENCE = 2048
-#: Fillings that the search may try for one largest document before it takes the best so far.
-TRIES = 400
 #: Documents of one length that are numbered in one task.
 NUMBERED = 50_000
 
 
-def fill(space: int, lengths: list[int], counts: dict[int, int]) -> list[tuple[int, int]]:
-    """The documents, as (length, copies), that leave the least of a space unused.
-
-    Tries the largest lengths first, each with as many copies as fit, so the
-    first filling is that of best fit and serves as incumbent. Of two fillings
-    with the same waste the one with larger documents comes first; it dominates
-    the other, as small documents are easier to place later. A branch is left if
-    all documents that may still follow could not beat the incumbent.
-    """
-    best: tuple[int, list[tuple[int, int]]] = (space, [])
-    reach = np.cumsum([k * counts[k] for k in lengths]).tolist()
-    tries = TRIES
-
-    def search(left: int, top: int, chosen: list[tuple[int, int]]) -> bool:
-        nonlocal best, tries
-        if left < best[0]:
-            best = (left, list(chosen))
-        at = bisect_right(lengths, left, 0, top) - 1
-        while at >= 0 and best[0] and left - reach[at] < best[0]:
-            length = lengths[at]
-            for copies in range(min(counts[length], left // length), 0, -1):
-                tries -= 1
-                if tries < 0 or search(left - copies * length, at, [*chosen, (length, copies)]):
-                    return True
-            at -= 1
-        return not best[0]
-
-    search(space, len(lengths), [])
-    return best[1]
-
-
-def plan_sequences(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[int, list[tuple[int, int]]]]:
-    """Fillings for all documents, given their number by length, as (times, [(length, copies)]).
-
-    Completes one sequence after another around the largest document left, and
-    repeats a filling as often as the numbers allow. The plan has a few entries
-    for each length, however many documents there are.
-    """
-    counts = {k: n for k, n in counts.items() if n}
-    lengths = sorted(counts)
-    plan = []
-    while lengths:
-        largest = lengths[-1]
-        counts[largest] -= 1
-        rest = lengths if counts[largest] else lengths[:-1]
-        chosen = dict(fill(sequence - largest, rest, counts))
-        counts[largest] += 1
-        chosen[largest] = chosen.get(largest, 0) + 1
-        times = min(counts[k] // n for k, n in chosen.items())
-        plan.append((times, sorted(chosen.items(), reverse=True)))
-        for k, n in chosen.items():
-            counts[k] -= times * n
-        lengths = [k for k in lengths if counts[k]]
-    return plan
-
-
 def token_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> DataFrame:
     """Tokenise documents, end each with id 0, and cut those longer than a sequence."""
     codec = docs.sparkSession.sparkContext.broadcast(Codec(load_ranks(vocabulary)))
@@ -106,7 +48,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) ->
     return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", sequence: int = SEQUENCE) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", sequence: int = SEQUENCE, tries: int | None = TRIES) -> DataFrame:
     """Pack all documents into few sequences of at most so many tokens.
 
     A document is its token ids and id 0 behind them; a null or empty text is
@@ -127,7 +69,7 @@ def pack(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_colum
     pieces = save(token_pieces(docs, vocabulary, sequence), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places, begun, used = [], 0, dict.fromkeys(counts, 0)
-    for times, filling in plan_sequences(counts, sequence):
+    for times, filling in plan_sequences(counts, sequence, tries):
         offset = 0
         for length, copies in filling:
             places.append((length, used[length], used[length] + times * copies, copies, begun, offset))
