@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcube.sources.workdir import fresh_dir
@@ -16,13 +16,17 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Saved tables of so many rows are broadcast, larger ones are joined by shuffle.
+#: Saved tables of up to so many rows are broadcast, larger ones are joined by shuffle.
 SMALL_ROWS = 500_000
 
 
-def small(saved: DataFrame) -> DataFrame:
-    """A saved table of narrow rows, marked for broadcast if a count proves it small, else for hashing."""
-    return F.broadcast(saved) if saved.count() <= SMALL_ROWS else saved.hint("shuffle_hash")
+def small(saved: DataFrame, values: Column | None = None) -> DataFrame:
+    """A saved table of narrow rows, marked for broadcast if a count proves it small, else for hashing.
+
+    Rows with arrays count as often as the given column says.
+    """
+    size = saved.count() if values is None else saved.agg(F.sum(values + 1)).first()[0] or 0
+    return F.broadcast(saved) if size <= SMALL_ROWS else saved.hint("shuffle_hash")
 
 
 def free_name(df: DataFrame, name: str) -> str:

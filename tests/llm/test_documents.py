@@ -167,9 +167,12 @@ def edits(a, b):
 
 
 @settings(deadline=None)
-@given(st.text("ab", max_size=9), st.text("ab", max_size=9), st.integers(1, 3))
-def test_bounded_edit_distance(a, b, most):
-    assert repeated_lines.within_edits(a, b, most) == (edits(a, b) <= most)
+@given(st.lists(st.text("ab", max_size=12), min_size=2, max_size=6), st.integers(1, 9))
+def test_bounded_edit_distance(lines, most):
+    one, two = (x.ravel() for x in np.indices((len(lines), len(lines))))
+    found = repeated_lines.LineDistances(lines, most)(one, two)
+    for i, j, distance in zip(one, two, found, strict=True):
+        assert min(distance, most + 1) == min(edits(lines[i], lines[j]), most + 1)
 
 
 def test_repeated_lines(docs, none):
