@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -18,6 +19,8 @@ Plan = list[tuple[int, Filling]]
 
 #: Fillings that the search looks at, by default, before it settles for the best plan so far.
 TRIES = 20_000
+#: Choices that stay open at a time; earlier ones are opened again when the search comes back to them.
+OPEN_CHOICES = 32
 #: Rounded shares 1/1 to 1/so many of a sequence count in the lower bound.
 SHARES = 10
 
@@ -151,7 +154,7 @@ def plan_sequences(counts: dict[int, int], sequence: int, tries: int | None = TR
             filling = Counter(dict(chosen))
             filling[longest] += 1
             times = min(int(left[k]) // n for k, n in filling.items())
-            for often in {times, 1} if times > 1 else (1,):
+            for often in (times, 1) if times > 1 else (1,):
                 yield often, sorted(filling.items(), reverse=True)
 
     def apply(step: tuple[int, Filling], sign: int) -> None:
@@ -160,14 +163,18 @@ def plan_sequences(counts: dict[int, int], sequence: int, tries: int | None = TR
         for length, copies in step[1]:
             left[length] -= sign * step[0] * copies
 
-    levels = [branches()] if fewest > goal else []
+    # for each choice its branches, and how many of them are done
+    levels: list[list] = [[branches(), 0]] if fewest > goal else []
     while levels and tries != 0:
         if len(path) == len(levels):
             apply(path.pop(), -1)
-        step = next(levels[-1], levels)
+        level = levels[-1]
+        level[0] = level[0] or islice(branches(), level[1], None)
+        step = next(level[0], levels)
         if step is levels:
             levels.pop()
             continue
+        level[1] += 1
         tries = tries and tries - 1
         if step is None:
             continue
@@ -176,7 +183,9 @@ def plan_sequences(counts: dict[int, int], sequence: int, tries: int | None = TR
         if used + least(left) >= fewest:
             continue
         if left.any():
-            levels.append(branches())
+            levels.append([branches(), 0])
+            if len(levels) > OPEN_CHOICES:
+                levels[-1 - OPEN_CHOICES][0] = None
             continue
         best, fewest = list(path), used
         if fewest == goal:

@@ -60,6 +60,15 @@ def test_search_to_the_end_finds_the_fewest(case):
     assert sequences(plan, lengths, sequence) == exhaustive(lengths, sequence)
 
 
+def test_reopened_choices_go_on_where_they_stopped(monkeypatch):
+    monkeypatch.setattr(bin_completion, "OPEN_CHOICES", 1)
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        lengths = rng.integers(4, 20, 9).tolist()
+        plan = bin_completion.plan_sequences(Counter(lengths), 30, tries=None)
+        assert sequences(plan, lengths, 30) == exhaustive(lengths, 30)
+
+
 def test_search_beats_best_fit():
     lengths = [6, 5, 5, 4, 3, 3, 2, 2]
     assert plain_best_fit([7, 6, 5, 5, 4, 3], 15) == 3 and exhaustive([7, 6, 5, 5, 4, 3], 15) == 2
