@@ -37,13 +37,16 @@ LEDGER_SCHEMA = ("dataset string, version string, scene string, variable string,
 
 def hourly_stream(spark: SparkSession, folder: str, glob: str | None, schema,
                   max_files: int | None = None) -> DataFrame:
-    """The hourly feed files in ``folder`` as a file stream."""
+    """The hourly feed in ``folder`` as a file stream.
+
+    ``glob`` names the tables to read there, each one file or a folder of part
+    files.  It stands in braces because a stream accepts the path of a single
+    file only as a pattern.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob}}}" if glob else folder)
 
 
 def _touched_days(spark: SparkSession, batch: DataFrame, land_path: str):
