@@ -82,3 +82,9 @@ def invented_archive(folder, spark, parts):
 def test_daily_stream_reads_a_file_or_a_folder(spark, tmp_path, parts):
     found = streams.stream_daily(spark, invented_archive(tmp_path, spark, parts))
     assert sorted(map(tuple, found.collect())) == [("reanal", "daily-agg", "hot", date(2023, 5, 1), 1.0, lon, 23.0) for lon in (-10.0, 10.0)]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_ingest_reads_a_file_or_a_folder(spark, tmp_path, parts):
+    found = streams.stream_ingest(spark, invented_archive(tmp_path, spark, parts))
+    assert list(map(tuple, found.collect())) == [("west", "hot", date(2023, 5, 1), 1.0, -10.0, 23.0)]
