@@ -24,18 +24,18 @@ def latest_revision(hourly: DataFrame, lon_col: str = "lon") -> DataFrame:
 
     Among rows ingested at the same instant the largest value wins, nulls
     lowest; exact repeats collapse.  The value is then made null when NaN or
-    infinite.  Rows are first hash-partitioned by cell, (variable, lat, lon),
-    so that the daily aggregates downstream, which group by the same cell and
-    a day label, run in the same partitions without another shuffle.  Both
-    steps are hash aggregations: the largest value per ingestion instant
-    first, then the value of the latest instant, which is unique by then.
+    infinite, or when no revision says when it was ingested.  Rows are first
+    hash-partitioned by cell, (variable, lat, lon), so that the daily
+    aggregates downstream, which group by the same cell and a day label, run in
+    the same partitions without another shuffle.  Nearly every row has a key of
+    its own.  The largest pair of instant and value is therefore found by
+    sorting, which takes a fraction of the memory of hash tables and can spill.
     """
     by_cell = hourly.repartition("variable", "lat", lon_col)
-    per_ingest = (by_cell.groupBy("variable", "lat", lon_col, "ts", "ingested_at")
-                  .agg(F.max("value").alias("value")))
-    best = (per_ingest.groupBy("variable", "lat", lon_col, "ts")
-            .agg(F.max_by("value", "ingested_at").alias("value")))
-    return best.select("variable", "ts", "lat", lon_col, finite_or_null(F.col("value")).alias("value"))
+    best = (by_cell.groupBy("variable", "lat", lon_col, "ts")
+            .agg(F.max(F.struct("ingested_at", "value")).alias("_newest")))
+    value = F.when(F.col("_newest.ingested_at").isNotNull(), F.col("_newest.value"))
+    return best.select("variable", "ts", "lat", lon_col, finite_or_null(value).alias("value"))
 
 
 def standardize_hourly(hourly: DataFrame) -> DataFrame:
