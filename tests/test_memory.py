@@ -17,6 +17,7 @@ def daily_stats(hourly):
 
 @pytest.mark.parametrize("job", [
     daily_stats,
+    daily.daily_max,
 ])
 def test_rows_are_deduplicated_by_sorting(spark, capsys, job):
     at = datetime(2023, 5, 1)
