@@ -8,6 +8,8 @@ from gridcube.operators import config, daily, normalize
 
 HOURLY = "variable string, ts timestamp_ntz, lat double, lon double, value float, ingested_at timestamp"
 SOURCES = "dataset string, version string, variable string, daily_source string, hourly_source string, hourly_statistic string"
+SCENES = "scene string, west double, south double, east double, north double"
+VALLEY = ("valley", 5.0, 0.0, 15.0, 5.0)
 
 
 def daily_stats(hourly):
@@ -15,9 +17,15 @@ def daily_stats(hourly):
     return daily.daily_stats(hourly, config.route_variables(sources))
 
 
+def cropped(hourly):
+    return normalize.crop_bbox(normalize.latest_revision(hourly), hourly.sparkSession.createDataFrame([VALLEY], SCENES))
+
+
+
 @pytest.mark.parametrize("job", [
     daily_stats,
     daily.daily_max,
+    cropped,
 ])
 def test_rows_are_deduplicated_by_sorting(spark, capsys, job):
     at = datetime(2023, 5, 1)
