@@ -26,6 +26,7 @@ def cropped(hourly):
     daily_stats,
     daily.daily_max,
     cropped,
+    normalize.standardize_hourly,
 ])
 def test_rows_are_deduplicated_by_sorting(spark, capsys, job):
     at = datetime(2023, 5, 1)
