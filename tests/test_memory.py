@@ -27,6 +27,7 @@ def cropped(hourly):
     daily.daily_max,
     cropped,
     normalize.standardize_hourly,
+    daily.daily_mean,
 ])
 def test_rows_are_deduplicated_by_sorting(spark, capsys, job):
     at = datetime(2023, 5, 1)
