@@ -28,6 +28,7 @@ def cropped(hourly):
     cropped,
     normalize.standardize_hourly,
     daily.daily_mean,
+    daily.daily_sum,
 ])
 def test_rows_are_deduplicated_by_sorting(spark, capsys, job):
     at = datetime(2023, 5, 1)
