@@ -21,6 +21,12 @@ def cropped(hourly):
     return normalize.crop_bbox(normalize.latest_revision(hourly), hourly.sparkSession.createDataFrame([VALLEY], SCENES))
 
 
+def scene_values(hourly):
+    """As cubes are built: cells of scenes only, but days complete over all cells."""
+    scenes = hourly.sparkSession.createDataFrame([VALLEY], SCENES)
+    sources = hourly.sparkSession.createDataFrame([("gauges", "a", "hot", None, "t", "max")], SOURCES)
+    return daily.daily_stats(normalize.in_some_scene(hourly, scenes), config.route_variables(sources), hourly)
+
 
 @pytest.mark.parametrize("job", [
     daily_stats,
@@ -29,6 +35,7 @@ def cropped(hourly):
     normalize.standardize_hourly,
     daily.daily_mean,
     daily.daily_sum,
+    scene_values,
 ])
 def test_rows_are_deduplicated_by_sorting(spark, capsys, job):
     at = datetime(2023, 5, 1)
